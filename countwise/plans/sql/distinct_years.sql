@@ -1,0 +1 @@
+SELECT DISTINCT year FROM incident_counts
