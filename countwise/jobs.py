@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countwise.plans import analytics as A
 from countwise.plans import reports as R
 from countwise.tables import load_facts
 
@@ -90,3 +91,85 @@ def category_share_for_year(spark: SparkSession, root: str, year: int = R.DEFAUL
 
 def category_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     return R.category_share_by_year(load_facts(spark, root))
+
+
+# Analytics and audits.
+
+def borough_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.borough_share_by_year(load_facts(spark, root))
+
+
+def minor_share_by_major_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.minor_share_by_major_year(load_facts(spark, root))
+
+
+def month_of_year_profile(spark: SparkSession, root: str) -> DataFrame:
+    return A.month_of_year_profile(load_facts(spark, root))
+
+
+def share_change_by_major(spark: SparkSession, root: str) -> DataFrame:
+    return A.share_change_by_major(load_facts(spark, root))
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return A.exact_duplicate_rows(load_facts(spark, root))
+
+
+def natural_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return A.natural_key_conflicts(load_facts(spark, root))
+
+
+def area_borough_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return A.area_borough_conflicts(load_facts(spark, root))
+
+
+def shared_minor_categories(spark: SparkSession, root: str) -> DataFrame:
+    return A.shared_minor_categories(load_facts(spark, root))
+
+
+def out_of_range_rows(spark: SparkSession, root: str) -> DataFrame:
+    return A.out_of_range_rows(load_facts(spark, root))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return A.column_profile(load_facts(spark, root))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return A.spelling_variants(load_facts(spark, root))
+
+
+def year_over_year_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    return A.year_over_year_by_borough(load_facts(spark, root))
+
+
+def rolling_12_month_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    return A.rolling_12_month_by_borough(load_facts(spark, root))
+
+
+def top_areas_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_areas_by_year(load_facts(spark, root))
+
+
+def top_minor_per_borough(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_minor_per_borough(load_facts(spark, root))
+
+
+def major_rank_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return A.major_rank_by_year(load_facts(spark, root))
+
+
+def rollup_totals(spark: SparkSession, root: str) -> DataFrame:
+    return A.rollup_totals(load_facts(spark, root))
+
+
+def borough_major_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return A.borough_major_matrix(load_facts(spark, root))
+
+
+def area_month_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return A.area_month_spikes(load_facts(spark, root))
+
+
+def trend_slope_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    return A.trend_slope_by_borough(load_facts(spark, root))
