@@ -10,9 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from countwise.plans import analytics as A
 from countwise.plans import reports as R
-from countwise.tables import load_facts
+from countwise.plans import suite as S
+from countwise.session import work_path
+from countwise.sinks.writers import read_csv, write_csv, write_parquet
+from countwise.sources.archives import zip_fact_rows
+from countwise.sources.lines import (
+    accepted_rows,
+    file_summary,
+    header_schema,
+    rejected_lines,
+)
+from countwise.tables import FACT_COLUMNS, load_facts, load_table
 
 
 def _report(report: R.Report, spark: SparkSession, root: str) -> DataFrame:
@@ -173,3 +185,94 @@ def area_month_spikes(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_slope_by_borough(spark: SparkSession, root: str) -> DataFrame:
     return A.trend_slope_by_borough(load_facts(spark, root))
+
+
+
+# Ingest of landed lines and archives.
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return load_table(spark, root, "incident_lines")
+
+
+def parse_lines(spark: SparkSession, root: str) -> DataFrame:
+    return accepted_rows(_lines(spark, root))
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines, written to a quarantine table of their own and read back."""
+    target = work_path(spark, "rejected_lines")
+    write_parquet(rejected_lines(_lines(spark, root)), target)
+    return spark.read.parquet(target)
+
+
+def ingest_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    return file_summary(_lines(spark, root))
+
+
+def csv_header_schema(spark: SparkSession, root: str) -> DataFrame:
+    return header_schema(_lines(spark, root))
+
+
+def zip_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    return zip_fact_rows(load_table(spark, root, "incident_archives"))
+
+
+# Sinks.
+
+def csv_sink(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+    """The district-area report written as ``files`` sorted CSV files and read back."""
+    report = R.TOTAL_BY_YEAR_AREA
+    frame = report.build(load_facts(spark, root))
+    target = work_path(spark, report.stem + "_csv")
+    write_csv(frame, target, report.order, files=files)
+    return read_csv(spark, target, frame.schema)
+
+
+def parquet_sink(spark: SparkSession, root: str) -> DataFrame:
+    """The district-area report written as Parquet and read back."""
+    report = R.TOTAL_BY_YEAR_AREA
+    target = work_path(spark, report.stem + "_parquet")
+    write_parquet(report.build(load_facts(spark, root)), target, report.order)
+    return spark.read.parquet(target)
+
+
+def per_year_sink(spark: SparkSession, root: str, flat: bool = False) -> DataFrame:
+    """Category shares written per year in both formats; the Parquet folders
+    read back as one table with the year taken from the folder names."""
+    destination = work_path(spark, "per_year")
+    roots = S.write_category_shares_by_year(spark, load_facts(spark, root), destination, flat=flat)
+    if flat:
+        return S.read_flat_category_shares(spark, destination, "parquet")
+    return S.read_category_shares_by_year(spark, roots["parquet"], "parquet")
+
+
+# The shared scan and the export suite.
+
+def shared_scan(spark: SparkSession, root: str) -> DataFrame:
+    return S.stacked_totals(load_facts(spark, root))
+
+
+def report_suite(spark: SparkSession, root: str, files: int = 1) -> DataFrame:
+    destination = work_path(spark, "reports")
+    return S.export_reports(spark, load_facts(spark, root), destination, files=files)
+
+
+def landed_csv_report_suite(spark: SparkSession, root: str, files: int = 1) -> DataFrame:
+    destination = work_path(spark, "landed-reports")
+    return S.export_landed_lines(spark, _lines(spark, root), destination, files=files)
+
+
+def archive_report_suite(spark: SparkSession, root: str, files: int = 1) -> DataFrame:
+    destination = work_path(spark, "archive-reports")
+    facts = zip_fact_rows(load_table(spark, root, "incident_archives")).select(*FACT_COLUMNS)
+    return S.export_reports(spark, facts, destination, files=files)
+
+
+def uri_publish(spark: SparkSession, root: str, store: str | None = None,
+                bucket: str = "reports", prefix: str = "incidents/latest") -> DataFrame:
+    """Every report folder published under ``<store>/<bucket>/<prefix>``,
+    written by the executors. Without ``store``, a folder in the shared work
+    folder stands in for object storage."""
+    if store is None:
+        store = work_path(spark, "store")
+    return S.publish_reports(spark, load_facts(spark, root), store, bucket, prefix)
