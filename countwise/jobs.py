@@ -18,6 +18,7 @@ from countwise.plans import suite as S
 from countwise.session import work_path
 from countwise.sinks.writers import read_csv, write_csv, write_parquet
 from countwise.sources.archives import zip_fact_rows
+from countwise.streaming import feed as FD
 from countwise.sources.lines import (
     accepted_rows,
     file_summary,
@@ -276,3 +277,21 @@ def uri_publish(spark: SparkSession, root: str, store: str | None = None,
     if store is None:
         store = work_path(spark, "store")
     return S.publish_reports(spark, load_facts(spark, root), store, bucket, prefix)
+
+
+# Feed audits.
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return load_table(spark, root, "incident_feed")
+
+
+def feed_late_submissions(spark: SparkSession, root: str, late_days: int = 60) -> DataFrame:
+    return FD.late_submissions(_feed(spark, root), late_days)
+
+
+def feed_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    return FD.redeliveries(_feed(spark, root))
+
+
+def feed_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return FD.corrections(_feed(spark, root))
