@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.plans import analytics as A
+from countwise.plans import modeling as M
 from countwise.plans import reports as R
 from countwise.plans import suite as S
 from countwise.session import work_path
@@ -295,3 +296,26 @@ def feed_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_corrections(spark: SparkSession, root: str) -> DataFrame:
     return FD.corrections(_feed(spark, root))
+
+
+# Approximate summaries, forecasts and clusters.
+
+def approx_distinct_areas_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_areas_by_borough(load_facts(spark, root))
+
+
+def approx_value_quantiles_by_major(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_value_quantiles_by_major(load_facts(spark, root))
+
+
+def heavy_hitter_areas(spark: SparkSession, root: str) -> DataFrame:
+    return A.heavy_hitter_areas(load_facts(spark, root))
+
+
+def borough_monthly_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return M.borough_monthly_forecast(load_facts(spark, root))
+
+
+def area_category_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return M.area_category_clusters(load_facts(spark, root))
+

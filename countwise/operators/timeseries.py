@@ -55,7 +55,8 @@ def _exact(column: Column) -> Column:
 
 
 def _ratio(numerator: Column, denominator: Column) -> Column:
-    return numerator.cast("double") / denominator.cast("double")
+    """numerator / denominator as doubles; null when the denominator is zero."""
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
 def with_standard_scores(
@@ -74,7 +75,7 @@ def with_standard_scores(
         df.withColumn("n", n)
         .withColumn("mean", _ratio(s1, n))
         .withColumn("sd", F.sqrt(_ratio(n * s2 - s1 * s1, n * (n - 1))))
-        .withColumn("z", (F.col(measure) - F.col("mean")) / F.col("sd"))
+        .withColumn("z", F.try_divide(F.col(measure) - F.col("mean"), F.col("sd")))
     )
 
 

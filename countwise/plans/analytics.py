@@ -21,6 +21,7 @@ from countwise.operators.quality import (
     spelling_variants as variants_of,
 )
 from countwise.operators.ranking import dense_rank_within, top_with_ties
+from countwise.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from countwise.operators.timeseries import (
     change_columns,
     least_squares_trend,
@@ -192,3 +193,17 @@ def trend_slope_by_borough(facts: DataFrame) -> DataFrame:
     ).orderBy("borough")
 
 
+# Approximate summaries.
+
+def approx_distinct_areas_by_borough(facts: DataFrame) -> DataFrame:
+    return approx_distinct_by(facts, ("borough",), "lsoa_code", "areas").orderBy("borough")
+
+
+def approx_value_quantiles_by_major(facts: DataFrame) -> DataFrame:
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return approx_quantiles_by(facts, ("major_category",), "value", quantiles).orderBy("major_category")
+
+
+def heavy_hitter_areas(facts: DataFrame, fraction: float = 0.001) -> DataFrame:
+    return heavy_hitters(facts, "lsoa_code", "value", fraction).orderBy(F.desc("total_estimate"), "lsoa_code")
+
