@@ -31,6 +31,7 @@ def read_fact_csv(spark: SparkSession, path: str, schema: T.StructType = FACT_SC
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
