@@ -1,10 +1,10 @@
 """Forecasts and clusters built from the fact table.
 
 Forecast: per district, monthly totals are fitted with an additive model,
-total ~ a + b * t + s[calendar month], where t counts months. The trend (a, b)
-is an ordinary least-squares fit from exact sums in one aggregate; s is the
-mean residual of each calendar month. Both are small per-district tables, so
-the fit and the next twelve months are aggregates and small joins.
+total ~ level[calendar month] + b * t, where t counts months, by least
+squares from exact per-(district, month) sums. The fit tables hold at most
+twelve rows per district, so the fit and the next twelve months are
+aggregates and small joins.
 
 Clusters: each area is described by its mix of top-level categories (share
 of its incidents per category) and grouped with MLlib's distributed k-means.
@@ -36,7 +36,13 @@ def borough_monthly_forecast(facts: DataFrame, horizon: int = HORIZON) -> DataFr
     after its last month with data: (borough, year, month, horizon, forecast,
     trend, seasonal, history_months); the forecast is trend + seasonal, never
     below zero. Months outside 1-12 and months whose total is null are left
-    out of the fit."""
+    out of the fit.
+
+    The fit is least squares of total on t with one level per calendar month:
+    the slope is the within-month estimator sum(Sty) / sum(Stt) over calendar
+    months, each month's level is its mean total minus slope x its mean t.
+    ``trend`` is the mean level plus slope x t; ``seasonal`` is the month's
+    level minus the mean level (zero for a calendar month never seen)."""
     monthly = (
         sum_by(facts.where(F.col("month").between(1, 12)), ("borough", "year", "month"))
         .where(F.col("total").isNotNull())
@@ -44,37 +50,43 @@ def borough_monthly_forecast(facts: DataFrame, horizon: int = HORIZON) -> DataFr
     )
     t, y = F.col("t").cast("decimal(38,0)"), F.col("total").cast("decimal(38,0)")
     n = F.count(F.lit(1))
-    sx, sy, sxy, sxx = F.sum(t), F.sum(y), F.sum(t * y), F.sum(t * t)
-    slope = F.try_divide((n * sxy - sx * sy).cast("double"), (n * sxx - sx * sx).cast("double"))
-    fit = monthly.groupBy("borough").agg(
-        n.alias("history_months"),
-        sx.cast("double").alias("_sx"), sy.cast("double").alias("_sy"),
-        F.coalesce(slope, F.lit(0.0)).alias("slope"),
-        F.max("t").alias("last_t"),
-    ).withColumn(
-        "intercept", F.try_divide(F.col("_sy") - F.col("slope") * F.col("_sx"), F.col("history_months"))
-    ).drop("_sx", "_sy")
-
-    fitted = _null_safe_join(monthly, fit.select("borough", "intercept", "slope"), ["borough"])
-    residual = F.col("total") - (F.col("intercept") + F.col("slope") * F.col("t"))
-    seasonal = fitted.groupBy("borough", "month").agg(F.avg(residual).alias("seasonal"))
+    per_month = monthly.groupBy("borough", "month").agg(
+        n.alias("n"), F.sum(t).alias("st"), F.sum(y).alias("sy"),
+        F.sum(t * y).alias("sty"), F.sum(t * t).alias("stt"), F.max("t").alias("last_t"),
+    )
+    per_month = per_month.select(
+        "borough", "month", "n", "last_t",
+        F.try_divide((F.col("n") * F.col("stt") - F.col("st") * F.col("st")).cast("double"), F.col("n")).alias("sxx"),
+        F.try_divide((F.col("n") * F.col("sty") - F.col("st") * F.col("sy")).cast("double"), F.col("n")).alias("sxy"),
+        F.try_divide(F.col("st").cast("double"), F.col("n")).alias("mean_t"),
+        F.try_divide(F.col("sy").cast("double"), F.col("n")).alias("mean_y"),
+    )
+    slopes = per_month.groupBy("borough").agg(
+        F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0)).alias("slope"),
+        F.sum("n").alias("history_months"),
+        F.max("last_t").alias("last_t"),
+    )
+    levels = _null_safe_join(per_month.select("borough", "month", "mean_t", "mean_y"),
+                             slopes.select("borough", "slope"), ["borough"])
+    levels = levels.select(
+        "borough", "month", (F.col("mean_y") - F.col("slope") * F.col("mean_t")).alias("level")
+    )
+    fit = _null_safe_join(slopes, levels.groupBy("borough").agg(F.avg("level").alias("base")), ["borough"])
 
     future = fit.select(
-        "borough", "history_months", "intercept", "slope",
+        "borough", "history_months", "base", "slope", "last_t",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
-        "last_t",
     ).withColumn("t", F.col("last_t") + F.col("horizon"))
     future = future.withColumn("year", F.floor(F.col("t") / 12).cast("int")).withColumn(
         "month", (F.col("t") % 12 + 1).cast("int")
     )
-    with_season = _null_safe_join(future, seasonal, ["borough", "month"], "left")
-    trend = F.col("intercept") + F.col("slope") * F.col("t")
-    season = F.coalesce(F.col("seasonal"), F.lit(0.0))
-    return with_season.select(
+    with_level = _null_safe_join(future, levels, ["borough", "month"], "left")
+    trend = F.col("base") + F.col("slope") * F.col("t")
+    season = F.coalesce(F.col("level") - F.col("base"), F.lit(0.0))
+    return with_level.select(
         "borough", "year", "month", F.col("horizon").cast("int").alias("horizon"),
         F.greatest(trend + season, F.lit(0.0)).alias("forecast"), trend.alias("trend"),
-        season.alias("seasonal"),
-        F.col("history_months").cast("int").alias("history_months"),
+        season.alias("seasonal"), F.col("history_months").cast("int").alias("history_months"),
     ).orderBy("borough", "year", "month")
 
 
