@@ -44,9 +44,10 @@ def heavy_hitters(df: DataFrame, key: str, measure: str, fraction: float) -> Dat
     """Keys whose total of ``measure`` exceeds ``fraction`` of the grand total.
 
     Totals per key are exact (a grouped sum with partial aggregation, whose
-    size is the number of keys); the grand total is a scalar subquery."""
+    size is the number of keys); the grand total is a scalar subquery over
+    those totals, which reuses their shuffle instead of scanning again."""
     totals = df.groupBy(key).agg(F.sum(measure).alias("total"))
-    grand = df.agg(F.sum(measure)).scalar()
+    grand = totals.agg(F.sum("total")).scalar()
     return totals.where(F.col("total") > grand * F.lit(fraction)).select(
         key, F.col("total").cast("double").alias("total_estimate")
     )

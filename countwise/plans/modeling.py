@@ -20,17 +20,6 @@ from countwise.operators.aggregate import sum_by
 HORIZON = 12
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null matches null (a null district is a
-    group of its own)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    condition = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        condition = c if condition is None else condition & c
-    return left.join(renamed, condition, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def borough_monthly_forecast(facts: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast of each district's monthly totals for the ``horizon`` months
     after its last month with data: (borough, year, month, horizon, forecast,
@@ -39,51 +28,53 @@ def borough_monthly_forecast(facts: DataFrame, horizon: int = HORIZON) -> DataFr
     out of the fit.
 
     The fit is least squares of total on t with one level per calendar month:
-    the slope is the within-month estimator sum(Sty) / sum(Stt) over calendar
+    the slope is the within-month estimator sum(Sxy) / sum(Sxx) over calendar
     months, each month's level is its mean total minus slope x its mean t.
     ``trend`` is the mean level plus slope x t; ``seasonal`` is the month's
-    level minus the mean level (zero for a calendar month never seen)."""
+    level minus the mean level (zero for a calendar month never seen).
+
+    Plan: one scan; sums per (district, calendar month); one row per district
+    holding its at most twelve month levels in a map; the horizon exploded
+    from that row. No joins."""
     monthly = (
         sum_by(facts.where(F.col("month").between(1, 12)), ("borough", "year", "month"))
         .where(F.col("total").isNotNull())
         .withColumn("t", F.col("year") * 12 + F.col("month") - 1)
     )
     t, y = F.col("t").cast("decimal(38,0)"), F.col("total").cast("decimal(38,0)")
-    n = F.count(F.lit(1))
     per_month = monthly.groupBy("borough", "month").agg(
-        n.alias("n"), F.sum(t).alias("st"), F.sum(y).alias("sy"),
+        F.count(F.lit(1)).alias("n"), F.sum(t).alias("st"), F.sum(y).alias("sy"),
         F.sum(t * y).alias("sty"), F.sum(t * t).alias("stt"), F.max("t").alias("last_t"),
-    )
-    per_month = per_month.select(
+    ).select(
         "borough", "month", "n", "last_t",
         F.try_divide((F.col("n") * F.col("stt") - F.col("st") * F.col("st")).cast("double"), F.col("n")).alias("sxx"),
         F.try_divide((F.col("n") * F.col("sty") - F.col("st") * F.col("sy")).cast("double"), F.col("n")).alias("sxy"),
         F.try_divide(F.col("st").cast("double"), F.col("n")).alias("mean_t"),
         F.try_divide(F.col("sy").cast("double"), F.col("n")).alias("mean_y"),
     )
-    slopes = per_month.groupBy("borough").agg(
+    fit = per_month.groupBy("borough").agg(
         F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0)).alias("slope"),
         F.sum("n").alias("history_months"),
         F.max("last_t").alias("last_t"),
+        F.collect_list(F.struct("month", "mean_t", "mean_y")).alias("months"),
     )
-    levels = _null_safe_join(per_month.select("borough", "month", "mean_t", "mean_y"),
-                             slopes.select("borough", "slope"), ["borough"])
-    levels = levels.select(
-        "borough", "month", (F.col("mean_y") - F.col("slope") * F.col("mean_t")).alias("level")
+    levels = F.transform(
+        "months", lambda m: F.struct(m["month"].alias("month"), (m["mean_y"] - F.col("slope") * m["mean_t"]).alias("level"))
+    )
+    fit = fit.withColumn("levels", F.map_from_entries(levels)).withColumn(
+        "base",
+        F.try_divide(F.aggregate(F.map_values("levels"), F.lit(0.0), lambda acc, x: acc + x), F.size("levels")),
     )
-    fit = _null_safe_join(slopes, levels.groupBy("borough").agg(F.avg("level").alias("base")), ["borough"])
-
     future = fit.select(
-        "borough", "history_months", "base", "slope", "last_t",
+        "borough", "history_months", "base", "slope", "last_t", "levels",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
     ).withColumn("t", F.col("last_t") + F.col("horizon"))
     future = future.withColumn("year", F.floor(F.col("t") / 12).cast("int")).withColumn(
         "month", (F.col("t") % 12 + 1).cast("int")
     )
-    with_level = _null_safe_join(future, levels, ["borough", "month"], "left")
     trend = F.col("base") + F.col("slope") * F.col("t")
-    season = F.coalesce(F.col("level") - F.col("base"), F.lit(0.0))
-    return with_level.select(
+    season = F.coalesce(F.try_element_at(F.col("levels"), F.col("month")) - F.col("base"), F.lit(0.0))
+    return future.select(
         "borough", "year", "month", F.col("horizon").cast("int").alias("horizon"),
         F.greatest(trend + season, F.lit(0.0)).alias("forecast"), trend.alias("trend"),
         season.alias("seasonal"), F.col("history_months").cast("int").alias("history_months"),
