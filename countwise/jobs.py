@@ -319,3 +319,13 @@ def borough_monthly_forecast(spark: SparkSession, root: str) -> DataFrame:
 def area_category_clusters(spark: SparkSession, root: str) -> DataFrame:
     return M.area_category_clusters(load_facts(spark, root))
 
+
+# Further audits.
+
+def missing_months_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    return A.missing_months_by_borough(load_facts(spark, root))
+
+
+def feed_revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    return FD.revision_impact(_feed(spark, root))
+

@@ -124,6 +124,25 @@ def corrections(feed: DataFrame) -> DataFrame:
     )
 
 
+def revision_impact(feed: DataFrame) -> DataFrame:
+    """Per data month: keys, keys revised after their first submission, and
+    the month's total as first submitted against its current total."""
+    first = F.min_by("value", _version_order())
+    current = F.max_by("value", _version_order())
+    per_key = unique_submissions(feed).groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("versions"), first.alias("first_value"), current.alias("current_value")
+    )
+    per_month = per_key.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(F.col("versions") > 1, 1)).alias("revised_keys"),
+        F.sum("first_value").cast("long").alias("first_total"),
+        F.sum("current_value").cast("long").alias("current_total"),
+    )
+    return per_month.withColumn(
+        "change", F.col("current_total") - F.col("first_total")
+    ).orderBy("year", "month")
+
+
 def _key_state(submissions: DataFrame) -> DataFrame:
     """Per key: number of distinct submissions and the current version."""
     current = F.max(F.struct("received_at", "submission_id", "borough", "value"))
