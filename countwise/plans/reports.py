@@ -76,6 +76,8 @@ def category_share_for_year(df: DataFrame, year: int = DEFAULT_SHARE_YEAR) -> Da
     )
 
 
+# The report declarations. The second field of each is the report's output
+# folder stem, the name its export folders carry: <stem>_csv, <stem>_parquet.
 DISTINCT_BOROUGHS = Report("distinct_boroughs", "borough", "geography",
                            _distinct("borough"), ("borough",))
 DISTINCT_BOROUGH_AREAS = Report("distinct_borough_areas", "lsoa", "geography",
