@@ -214,21 +214,21 @@ def missing_months_by_borough(facts: DataFrame) -> DataFrame:
     """(borough, year, month) for every calendar month between a district's
     first and last month with rows that has no row at all: a gap in delivery,
     as opposed to a month whose counts are zero. Months outside 1-12 are
-    ignored; a null district is a group of its own."""
-    present = _in_calendar(facts).select(
+    ignored; a null district is a group of its own.
+
+    One aggregate per district keeps the set of months seen (at most twelve
+    per year of data, whatever the row count); the span is exploded from it
+    and filtered, so the plan has one scan and no join."""
+    months = _in_calendar(facts).select(
         "borough", month_index(F.col("year"), F.col("month")).alias("idx")
-    ).distinct()
-    spans = present.groupBy("borough").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
-    expected = spans.select("borough", F.explode(F.sequence("lo", "hi")).alias("idx"))
-    seen = present.select(F.col("borough").alias("_borough"), F.col("idx").alias("_idx"))
-    gaps = expected.join(
-        seen,
-        F.col("borough").eqNullSafe(F.col("_borough")) & (F.col("idx") == F.col("_idx")),
-        "left_anti",
     )
+    spans = months.groupBy("borough").agg(
+        F.collect_set("idx").alias("seen"), F.min("idx").alias("lo"), F.max("idx").alias("hi")
+    )
+    expected = spans.select("borough", "seen", F.explode(F.sequence("lo", "hi")).alias("idx"))
+    gaps = expected.where(~F.array_contains("seen", F.col("idx")))
     return gaps.select(
         "borough",
         F.floor((F.col("idx") - 1) / 12).cast("int").alias("year"),
         ((F.col("idx") - 1) % 12 + 1).cast("int").alias("month"),
     ).orderBy("borough", "year", "month")
-

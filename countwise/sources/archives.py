@@ -10,14 +10,20 @@ expressions. Only the unzip step is Python.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from countwise.sources.lines import strictly_parsed
 
+# Executors run this module's functions; ship them with the task so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEMBER_LINE_SCHEMA = "path string, member string, line_no int, line string"
 _ARROW_SCHEMA = pa.schema(
     [("path", pa.string()), ("member", pa.string()), ("line_no", pa.int32()), ("line", pa.string())]
