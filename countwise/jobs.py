@@ -329,3 +329,7 @@ def missing_months_by_borough(spark: SparkSession, root: str) -> DataFrame:
 def feed_revision_impact(spark: SparkSession, root: str) -> DataFrame:
     return FD.revision_impact(_feed(spark, root))
 
+
+def category_mix_drift(spark: SparkSession, root: str) -> DataFrame:
+    return A.category_mix_drift(load_facts(spark, root))
+

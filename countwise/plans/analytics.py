@@ -8,7 +8,7 @@ rows add up each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.operators.aggregate import share, sort_columns, sum_by, with_share_of_total
@@ -232,3 +232,45 @@ def missing_months_by_borough(facts: DataFrame) -> DataFrame:
         F.floor((F.col("idx") - 1) / 12).cast("int").alias("year"),
         ((F.col("idx") - 1) % 12 + 1).cast("int").alias("month"),
     ).orderBy("borough", "year", "month")
+
+
+def category_mix_drift(facts: DataFrame) -> DataFrame:
+    """Per (borough, year) with a previous year: how far the district's
+    category mix moved, as half the sum over categories of |share this year -
+    share last year| (0 = same mix, 1 = no category in common when counts are
+    non-negative). Shares are category totals over the district-year total;
+    district-years whose total is not positive are left out; a category absent
+    in one of the two years has share 0 there.
+
+    This year's and last year's shares are stacked with a union and compared
+    by grouping, so the plan has no join and a null district stays a group."""
+    cells = sum_by(facts, ("borough", "year", "major_category"))
+    year_total = F.sum("total").over(Window.partitionBy("borough", "year"))
+    shares = (
+        cells.withColumn("year_total", year_total)
+        .where(F.col("year_total") > 0)
+        .withColumn("share", F.coalesce(F.col("total"), F.lit(0)) / F.col("year_total"))
+    )
+    current = shares.select(
+        "borough", "year", "major_category", F.col("share").alias("now"), F.lit(0.0).alias("before"),
+        F.lit(True).alias("is_now"), F.lit(False).alias("is_before"),
+    )
+    previous = shares.select(
+        "borough", (F.col("year") + 1).alias("year"), "major_category", F.lit(0.0).alias("now"),
+        F.col("share").alias("before"), F.lit(False).alias("is_now"), F.lit(True).alias("is_before"),
+    )
+    paired = current.unionByName(previous).groupBy("borough", "year", "major_category").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before"),
+        F.max("is_now").alias("is_now"), F.max("is_before").alias("is_before"),
+    )
+    drift = paired.groupBy("borough", "year").agg(
+        (F.sum(F.abs(F.col("now") - F.col("before"))) / 2).alias("drift"),
+        F.count(F.lit(1)).cast("int").alias("categories"),
+        F.max("is_now").alias("has_now"), F.max("is_before").alias("has_before"),
+    )
+    return (
+        drift.where(F.col("has_now") & F.col("has_before"))
+        .select("borough", "year", "drift", "categories")
+        .orderBy("borough", "year")
+    )
+

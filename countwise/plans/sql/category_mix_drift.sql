@@ -1,0 +1,23 @@
+-- Half the L1 distance between each district's category mix and the previous year's.
+WITH c AS (
+  SELECT borough, year, major_category, CAST(SUM(value) AS BIGINT) AS total
+  FROM incident_counts GROUP BY borough, year, major_category
+), s AS (
+  SELECT borough, year, major_category,
+         CAST(COALESCE(total, 0) AS DOUBLE) / CAST(SUM(total) OVER (PARTITION BY borough, year) AS DOUBLE) AS share,
+         SUM(total) OVER (PARTITION BY borough, year) AS year_total
+  FROM c
+), p AS (
+  SELECT borough, year, major_category, share AS now, 0.0 AS before, true AS is_now, false AS is_before
+  FROM s WHERE year_total > 0
+  UNION ALL
+  SELECT borough, year + 1, major_category, 0.0, share, false, true
+  FROM s WHERE year_total > 0
+), g AS (
+  SELECT borough, year, major_category, SUM(now) AS now, SUM(before) AS before,
+         bool_or(is_now) AS is_now, bool_or(is_before) AS is_before
+  FROM p GROUP BY borough, year, major_category
+)
+SELECT borough, year, SUM(abs(now - before)) / 2 AS drift, CAST(COUNT(*) AS INTEGER) AS categories
+FROM g GROUP BY borough, year
+HAVING bool_or(is_now) AND bool_or(is_before)
