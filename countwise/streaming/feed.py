@@ -12,11 +12,12 @@ Streaming design
 * A streaming aggregation per natural key (update mode) keeps each key's
   version count and current version in state and emits, per micro-batch,
   only the keys that changed, with their cumulative values.
-* ``foreachBatch`` merges those keys into the ``latest`` table (replacing
-  the keys' rows) and refreshes only the affected groups of the derived
-  tables (``monthly_totals``, ``borough_year``). Tables are epoch-versioned
-  snapshots (see :mod:`countwise.streaming.snapshots`), so a replayed batch
-  changes nothing, and the checkpoint restarts the stream where it stopped.
+* ``foreachBatch`` merges those keys into the ``latest`` table, rewriting
+  only the data months that hold changed keys, and refreshes only the
+  affected groups of the derived tables (``monthly_totals``,
+  ``borough_year``). Tables are epoch-versioned snapshots (see
+  :mod:`countwise.streaming.snapshots`), so a replayed batch changes nothing,
+  and the checkpoint restarts the stream where it stopped.
 * Daily arrivals are two windowed streaming aggregations (distinct
   submissions and value sums; distinct keys per day) without a watermark,
   so no row is ever dropped as late; each emits updated day rows that are
@@ -30,7 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from countwise.streaming.snapshots import committed_epochs, read_latest, write_snapshot
+from countwise.streaming.snapshots import (
+    committed_epochs,
+    has_partitioned_epoch,
+    read_latest,
+    read_manifest,
+    read_partitions,
+    write_partitions,
+    write_snapshot,
+)
 from countwise.tables import NATURAL_KEY
 
 KEY = list(NATURAL_KEY)
@@ -201,33 +210,54 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
+def _same_months(touched, manifest):
+    return set(touched)
+
+
+def _whole_years(touched, manifest):
+    years = {year for year, _ in touched}
+    return {month for month in manifest if month[0] in years}
+
+
+# Derived tables: name, group keys, derivation from current versions, schema,
+# and which data months of ``latest`` an affected group can draw on.
 DERIVED = (
-    ("monthly_totals", ("year", "month", "major_category"), monthly_totals, MONTHLY_SCHEMA),
-    ("borough_year", ("borough", "year"), borough_year_totals, BOROUGH_YEAR_SCHEMA),
+    ("monthly_totals", ("year", "month", "major_category"), monthly_totals, MONTHLY_SCHEMA, _same_months),
+    ("borough_year", ("borough", "year"), borough_year_totals, BOROUGH_YEAR_SCHEMA, _whole_years),
 )
-TABLES = ("latest",) + tuple(name for name, *_ in DERIVED)
 
 
 class CurrentTablesMerge:
     """foreachBatch handler: merges changed keys into ``latest`` and refreshes
-    the affected groups of the derived tables under ``root``."""
+    the affected groups of the derived tables under ``root``.
+
+    ``latest`` is partitioned by data month and only the months holding
+    changed keys are rewritten; the derived tables are small (one row per
+    group) and are rewritten whole, recomputing only the affected groups."""
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, changed_state: DataFrame, epoch: int) -> None:
         spark = changed_state.sparkSession
-        if all(epoch in committed_epochs(spark, self.root, t) for t in TABLES):
+        done = has_partitioned_epoch(spark, self.root, "latest", epoch) and all(
+            epoch in committed_epochs(spark, self.root, name) for name, *_ in DERIVED
+        )
+        if done:
             return
         changed = _flatten_state(changed_state).persist()
-        previous = read_latest(spark, self.root, "latest", LATEST_SCHEMA, before=epoch)
         keys = changed.select(*KEY)
+        # One row per data month with changes: bounded by the months in the data.
+        touched = sorted((r.year, r.month) for r in changed.select("year", "month").distinct().collect())
+        manifest = read_manifest(spark, self.root, "latest", before=epoch)
+        previous = read_partitions(spark, manifest, LATEST_SCHEMA, set(touched))
         merged = previous.join(keys, KEY, "left_anti").unionByName(changed)
-        latest = spark.read.parquet(write_snapshot(merged, self.root, "latest", epoch))
+        current = write_partitions(merged, self.root, "latest", epoch, manifest, touched)
         replaced = previous.join(keys, KEY, "left_semi")
-        for name, groups, derive, schema in DERIVED:
+        for name, groups, derive, schema, scope in DERIVED:
             groups = list(groups)
             affected = replaced.select(*groups).unionByName(changed.select(*groups)).distinct()
+            latest = read_partitions(spark, current, LATEST_SCHEMA, scope(touched, current))
             fresh = derive(latest.join(affected, groups, "left_semi"))
             before = read_latest(spark, self.root, name, schema, before=epoch)
             table = before.join(affected, groups, "left_anti").unionByName(fresh)
@@ -297,7 +327,11 @@ def start_daily_arrivals(
 
 
 def read_current_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    schema = {"latest": LATEST_SCHEMA, "monthly_totals": MONTHLY_SCHEMA, "borough_year": BOROUGH_YEAR_SCHEMA}[table]
+    """The newest committed version of ``latest``, ``monthly_totals`` or
+    ``borough_year``."""
+    if table == "latest":
+        return read_partitions(spark, read_manifest(spark, root, "latest"), LATEST_SCHEMA)
+    schema = {"monthly_totals": MONTHLY_SCHEMA, "borough_year": BOROUGH_YEAR_SCHEMA}[table]
     return read_latest(spark, root, table, schema)
 
 

@@ -14,6 +14,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countwise.session import is_complete, list_folder
@@ -53,3 +54,82 @@ def write_snapshot(df: DataFrame, root: str, table: str, epoch: int) -> str:
     path = f"{root.rstrip('/')}/{table}/epoch={epoch:012d}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return path
+
+
+# Month-partitioned snapshots: each epoch writes only the (year, month)
+# partitions it changes, plus a manifest naming the current folder of every
+# partition. The manifest has one row per data month, so it is read on the
+# driver; the epoch counts once its manifest job has committed.
+
+_PARTITIONS = ("part_year", "part_month")
+
+
+def _committed_manifests(spark: SparkSession, root: str, table: str) -> dict[int, str]:
+    base = f"{root.rstrip('/')}/{table}"
+    found: dict[int, str] = {}
+    for name in list_folder(spark, base):
+        match = _FOLDER.match(name)
+        if match and is_complete(spark, f"{base}/{name}/_manifest"):
+            found.setdefault(int(match.group(1)), f"{base}/{name}")
+    return found
+
+
+def has_partitioned_epoch(spark: SparkSession, root: str, table: str, epoch: int) -> bool:
+    return epoch in _committed_manifests(spark, root, table)
+
+
+def read_manifest(
+    spark: SparkSession, root: str, table: str, before: int | None = None
+) -> dict[tuple[int, int], str]:
+    """(year, month) -> folder of the newest committed version (older than
+    epoch ``before``); empty when there is none."""
+    epochs = _committed_manifests(spark, root, table)
+    usable = [e for e in epochs if before is None or e < before]
+    if not usable:
+        return {}
+    rows = spark.read.parquet(f"{epochs[max(usable)]}/_manifest").collect()
+    return {(row.year, row.month): row.path for row in rows}
+
+
+def read_partitions(
+    spark: SparkSession,
+    manifest: dict[tuple[int, int], str],
+    schema: T.StructType,
+    months: set[tuple[int, int]] | None = None,
+) -> DataFrame:
+    """The table's rows in ``months`` (all months when None)."""
+    paths = [path for month, path in sorted(manifest.items()) if months is None or month in months]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+
+def write_partitions(
+    df: DataFrame,
+    root: str,
+    table: str,
+    epoch: int,
+    manifest: dict[tuple[int, int], str],
+    touched: list[tuple[int, int]],
+) -> dict[tuple[int, int], str]:
+    """Writes the rows of the ``touched`` months (``df`` must hold all of
+    them and nothing else) and a new manifest; returns the new manifest."""
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/{table}/epoch={epoch:012d}-{uuid.uuid4().hex[:12]}"
+    (
+        df.withColumn(_PARTITIONS[0], F.col("year"))
+        .withColumn(_PARTITIONS[1], F.col("month"))
+        # Rebalance, not repartition: adaptive execution splits a month that
+        # holds a large share of the keys across several writing tasks.
+        .hint("rebalance", *_PARTITIONS)
+        .write.partitionBy(*_PARTITIONS)
+        .parquet(folder)
+    )
+    current = dict(manifest)
+    for year, month in touched:
+        current[(year, month)] = f"{folder}/{_PARTITIONS[0]}={year}/{_PARTITIONS[1]}={month}"
+    rows = [(year, month, path) for (year, month), path in sorted(current.items())]
+    spark.createDataFrame(rows, "year int, month int, path string").coalesce(1).write.parquet(
+        f"{folder}/_manifest"
+    )
+    return current
