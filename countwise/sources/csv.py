@@ -41,7 +41,11 @@ def read_fact_csv(spark: SparkSession, path: str, schema: T.StructType = FACT_SC
     all_ints = F.lit(True)
     for name in ints:
         all_ints = all_ints & F.col(name).isNotNull()
-    checked = raw.where(fail_unless(all_ints, "a CSV line has an empty integer field"))
+    # Showing every field keeps all columns in the scan, so a line with extra
+    # fields fails even when a later step reads only some columns.
+    checked = raw.where(
+        fail_unless(all_ints, "a CSV line has an empty integer field", *[F.col(n) for n in names])
+    )
     return checked.select(
         *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in texts], *[F.col(n) for n in ints]
     )

@@ -150,6 +150,14 @@ def test_csv_reader_cases(spark, scratch, line, expected):
         assert [tuple(r) for r in df.collect()] == ([] if expected is None else [expected])
 
 
+def test_csv_reader_fails_on_extra_fields_under_pruning(spark, scratch):
+    path = os.path.join(scratch, "extra.csv")
+    with open(path, "w") as out:
+        out.write(EXPECTED_HEADER + "\na,b,c,d,1,2001,1\na,b,c,d,1,2001,1,x\n")
+    with pytest.raises(Exception):
+        read_fact_csv(spark, path).select("borough").collect()
+
+
 def test_csv_reader_skips_every_header(spark, scratch):
     for i in range(3):
         with open(os.path.join(scratch, f"part{i}.csv"), "w") as out:
