@@ -1,21 +1 @@
-"""Query plans: named reports, analytics and the export suite.
-
-``sql/`` holds, for queries whose result plain SQL can state, that SQL written
-for DuckDB over the same tables (views named after the tables). The test suite
-compares each query with it.
-"""
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def statement_names() -> list[str]:
-    """Names of the queries that have a SQL statement of their result."""
-    folder = resources.files(__package__) / "sql"
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
-
-
-def statement(name: str) -> str:
-    """The SQL statement of query ``name``'s result."""
-    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()
+"""Query plans: named reports, analytics, models and the export suite."""
