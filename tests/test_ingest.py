@@ -207,17 +207,46 @@ def test_zip_bad_line_fails(spark):
         zip_fact_rows(_archives(spark, {"p.zip": bad})).collect()
 
 
-def test_zip_table_matches_member_lines(spark, root):
+def _python_rows(archives):
+    """Every data line of every CSV member, parsed in plain Python."""
+    rows = []
+    for row in archives.select("path", "content").toLocalIterator():
+        with zipfile.ZipFile(io.BytesIO(row.content)) as archive:
+            for name in archive.namelist():
+                if not name.endswith(".csv"):
+                    continue
+                lines = archive.read(name).decode().split("\n")
+                if lines and lines[-1] == "":
+                    lines.pop()
+                for number, line in enumerate(lines[1:], start=2):
+                    f = line.removesuffix("\r").split(",")
+                    rows.append((row.path, name, number, f[0], f[1], f[2], f[3], int(f[4]), int(f[5]), int(f[6])))
+    return rows
+
+
+def test_zip_table_matches_python_parse(spark, root):
     from countwise.tables import load_table
 
     archives = load_table(spark, root, "incident_archives")
-    expected = 0
-    for row in archives.select("content").toLocalIterator():
-        with zipfile.ZipFile(io.BytesIO(row.content)) as archive:
-            for name in archive.namelist():
-                if name.endswith(".csv"):
-                    expected += len(archive.read(name).decode().rstrip("\n").split("\n")) - 1
-    assert zip_fact_rows(archives).count() == expected
+    expected = _python_rows(archives)
+    got = [tuple(r) for r in zip_fact_rows(archives).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_archive_export_counts_match_direct_reports(spark, small_root):
+    from countwise import jobs
+    from countwise.plans import reports as R
+    from countwise.tables import FACT_COLUMNS, load_table
+
+    facts = zip_fact_rows(load_table(spark, small_root, "incident_archives")).select(*FACT_COLUMNS)
+    counts = {(r.report, r.format): r.row_count for r in jobs.archive_report_suite(spark, small_root).collect()}
+    for report in R.SUITE_REPORTS:
+        n = report.build(facts).count()
+        assert counts[(report.stem, "csv")] == counts[(report.stem, "parquet")] == n
+    years = [r.year for r in facts.select("year").distinct().collect()]
+    for year in years:
+        n = facts.where(F.col("year") == year).select("major_category").distinct().count()
+        assert counts[(f"crime_percentage_{year}", "parquet")] == n
 
 
 def test_locations_and_object_scan(spark, scratch):
