@@ -89,3 +89,34 @@ def test_daily_arrivals_stream_matches_batch(spark, scratch):
     by_day = {r.window_start.date(): (r.submissions, r.keys, r.value_sum) for r in FD.daily_arrivals(feed).collect()}
     assert by_day[dt.date(2020, 1, 2)] == (2, 1, 6)
     assert by_day[dt.date(2020, 1, 10)] == (1, 1, None)
+
+
+def test_stream_recovers_from_a_batch_that_failed_half_way(spark, scratch, small_root, monkeypatch):
+    feed = load_table(spark, small_root, "incident_feed").select(*FD.FEED_SCHEMA.fieldNames())
+    landing, tables, checkpoint = (os.path.join(scratch, n) for n in ("landing", "tables", "checkpoint"))
+    feed.repartition(3).write.parquet(landing)
+    real_write = FD.write_snapshot
+    calls = {"n": 0}
+
+    def failing_write(df, root, table, epoch):
+        # Fails once, after `latest` of the second batch is already written.
+        if table == "borough_year" and epoch == 1 and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("stopped part way through the batch")
+        return real_write(df, root, table, epoch)
+
+    monkeypatch.setattr(FD, "write_snapshot", failing_write)
+    stream = FD.read_feed_stream(spark, landing, max_files_per_trigger=1)
+    query = FD.start_current_tables(stream, tables, checkpoint)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert calls["n"] == 1
+    query = FD.start_current_tables(FD.read_feed_stream(spark, landing, max_files_per_trigger=1), tables, checkpoint)
+    query.awaitTermination()
+    latest = FD.latest_versions(feed)
+    cols = FD.LATEST_SCHEMA.fieldNames()
+    assert _as_set(FD.read_current_table(spark, tables, "latest").select(*cols)) == _as_set(latest.select(*cols))
+    assert _as_set(FD.read_current_table(spark, tables, "borough_year")) == _as_set(FD.borough_year_totals(latest))
+    assert _as_set(FD.read_current_table(spark, tables, "monthly_totals")) == _as_set(FD.monthly_totals(latest))
