@@ -1,0 +1,2 @@
+"""Column expressions and small per-row helpers: the line rules and text
+normalisation."""

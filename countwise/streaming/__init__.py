@@ -1,0 +1,2 @@
+"""The submission feed: batch audits and Structured Streaming merges into
+epoch-versioned tables."""
