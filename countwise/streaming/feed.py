@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from countwise.streaming.snapshots import (
-    committed_epochs,
+    has_epoch,
     has_partitioned_epoch,
     read_latest,
     read_manifest,
@@ -241,7 +241,7 @@ class CurrentTablesMerge:
     def __call__(self, changed_state: DataFrame, epoch: int) -> None:
         spark = changed_state.sparkSession
         done = has_partitioned_epoch(spark, self.root, "latest", epoch) and all(
-            epoch in committed_epochs(spark, self.root, name) for name, *_ in DERIVED
+            has_epoch(spark, self.root, name, epoch) for name, *_ in DERIVED
         )
         if done:
             return
@@ -288,7 +288,7 @@ class DayUpsert:
 
     def __call__(self, days: DataFrame, epoch: int) -> None:
         spark = days.sparkSession
-        if epoch in committed_epochs(spark, self.root, self.table):
+        if has_epoch(spark, self.root, self.table, epoch):
             return
         before = read_latest(spark, self.root, self.table, self.schema, before=epoch)
         updated = days.select(*self.schema.fieldNames())

@@ -22,21 +22,39 @@ from countwise.session import is_complete, list_folder
 _FOLDER = re.compile(r"^epoch=(\d+)-([0-9a-f]+)$")
 
 
-def committed_epochs(spark: SparkSession, root: str, table: str) -> dict[int, str]:
-    """Committed snapshot folder per epoch."""
-    base = f"{root.rstrip('/')}/{table}"
-    found: dict[int, str] = {}
+def _versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    """(epoch, folder) of every version folder, newest first; one listing."""
+    found = []
     for name in list_folder(spark, base):
         match = _FOLDER.match(name)
-        if match and is_complete(spark, f"{base}/{name}"):
-            found.setdefault(int(match.group(1)), f"{base}/{name}")
-    return found
+        if match:
+            found.append((int(match.group(1)), f"{base}/{name}"))
+    return sorted(found, reverse=True)
+
+
+def _newest_committed(
+    spark: SparkSession, base: str, marker: str = "", before: int | None = None, epoch: int | None = None
+) -> str | None:
+    """The newest committed version folder older than ``before`` (or of
+    exactly ``epoch``). Versions are checked newest first, so a running
+    stream pays one or two existence checks, not one per past epoch."""
+    for version, folder in _versions(spark, base):
+        if before is not None and version >= before:
+            continue
+        if epoch is not None and version != epoch:
+            continue
+        if is_complete(spark, f"{folder}{marker}"):
+            return folder
+    return None
+
+
+def has_epoch(spark: SparkSession, root: str, table: str, epoch: int) -> bool:
+    """True when a committed version of ``table`` exists for ``epoch``."""
+    return _newest_committed(spark, f"{root.rstrip('/')}/{table}", epoch=epoch) is not None
 
 
 def latest_path(spark: SparkSession, root: str, table: str, before: int | None = None) -> str | None:
-    epochs = committed_epochs(spark, root, table)
-    usable = [e for e in epochs if before is None or e < before]
-    return epochs[max(usable)] if usable else None
+    return _newest_committed(spark, f"{root.rstrip('/')}/{table}", before=before)
 
 
 def read_latest(
@@ -64,18 +82,9 @@ def write_snapshot(df: DataFrame, root: str, table: str, epoch: int) -> str:
 _PARTITIONS = ("part_year", "part_month")
 
 
-def _committed_manifests(spark: SparkSession, root: str, table: str) -> dict[int, str]:
-    base = f"{root.rstrip('/')}/{table}"
-    found: dict[int, str] = {}
-    for name in list_folder(spark, base):
-        match = _FOLDER.match(name)
-        if match and is_complete(spark, f"{base}/{name}/_manifest"):
-            found.setdefault(int(match.group(1)), f"{base}/{name}")
-    return found
-
-
 def has_partitioned_epoch(spark: SparkSession, root: str, table: str, epoch: int) -> bool:
-    return epoch in _committed_manifests(spark, root, table)
+    base = f"{root.rstrip('/')}/{table}"
+    return _newest_committed(spark, base, "/_manifest", epoch=epoch) is not None
 
 
 def read_manifest(
@@ -83,11 +92,10 @@ def read_manifest(
 ) -> dict[tuple[int, int], str]:
     """(year, month) -> folder of the newest committed version (older than
     epoch ``before``); empty when there is none."""
-    epochs = _committed_manifests(spark, root, table)
-    usable = [e for e in epochs if before is None or e < before]
-    if not usable:
+    folder = _newest_committed(spark, f"{root.rstrip('/')}/{table}", "/_manifest", before=before)
+    if folder is None:
         return {}
-    rows = spark.read.parquet(f"{epochs[max(usable)]}/_manifest").collect()
+    rows = spark.read.parquet(f"{folder}/_manifest").collect()
     return {(row.year, row.month): row.path for row in rows}
 
 
