@@ -333,3 +333,7 @@ def feed_revision_impact(spark: SparkSession, root: str) -> DataFrame:
 def category_mix_drift(spark: SparkSession, root: str) -> DataFrame:
     return A.category_mix_drift(load_facts(spark, root))
 
+
+def area_district_moves(spark: SparkSession, root: str) -> DataFrame:
+    return A.area_district_moves(load_facts(spark, root))
+

@@ -274,3 +274,20 @@ def category_mix_drift(facts: DataFrame) -> DataFrame:
         .orderBy("borough", "year")
     )
 
+
+def area_district_moves(facts: DataFrame) -> DataFrame:
+    """(lsoa_code, year, previous_boroughs, boroughs) for every year in which
+    an area's set of (non-null) districts differs from the set it had the
+    year before; both sets are sorted by code point. Years without rows for
+    the area, or with only null districts, are not compared."""
+    pairs = facts.where(F.col("borough").isNotNull()).groupBy("lsoa_code", "year", "borough").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    sets = pairs.groupBy("lsoa_code", "year").agg(F.array_sort(F.collect_list("borough")).alias("boroughs"))
+    with_prev = with_previous(sets, ("lsoa_code",), "year", "boroughs", "previous_boroughs")
+    return (
+        with_prev.where(F.col("previous_boroughs").isNotNull() & (F.col("previous_boroughs") != F.col("boroughs")))
+        .select("lsoa_code", "year", "previous_boroughs", "boroughs")
+        .orderBy("lsoa_code", "year")
+    )
+
