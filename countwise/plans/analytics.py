@@ -242,35 +242,49 @@ def category_mix_drift(facts: DataFrame) -> DataFrame:
     district-years whose total is not positive are left out; a category absent
     in one of the two years has share 0 there.
 
-    This year's and last year's shares are stacked with a union and compared
-    by grouping, so the plan has no join and a null district stays a group."""
+    With category totals c_now, c_before and year totals y_now, y_before, the
+    drift is sum |c_now * y_before - c_before * y_now| / (2 * y_now * y_before):
+    exact integer sums and one division, so the result does not depend on row
+    order. Each category total
+    is emitted as "now" in its year and "before" in the next by one explode,
+    so the plan has one scan, no join, and a null district stays a group."""
     cells = sum_by(facts, ("borough", "year", "major_category"))
     year_total = F.sum("total").over(Window.partitionBy("borough", "year"))
-    shares = (
-        cells.withColumn("year_total", year_total)
-        .where(F.col("year_total") > 0)
-        .withColumn("share", F.coalesce(F.col("total"), F.lit(0)) / F.col("year_total"))
+    totals = cells.withColumn("year_total", year_total).where(F.col("year_total") > 0)
+    amount = F.coalesce(F.col("total"), F.lit(0)).cast("decimal(38,0)")
+    whole = F.col("year_total").cast("decimal(38,0)")
+    zero = F.lit(0).cast("decimal(38,0)")
+    as_now = F.struct(F.col("year").alias("year"), amount.alias("cat_now"), zero.alias("cat_before"),
+                      whole.alias("year_now"), zero.alias("year_before"))
+    as_before = F.struct((F.col("year") + 1).alias("year"), zero.alias("cat_now"), amount.alias("cat_before"),
+                         zero.alias("year_now"), whole.alias("year_before"))
+    stacked = totals.select(
+        "borough", "major_category", F.explode(F.array(as_now, as_before)).alias("side")
+    ).select("borough", "major_category", "side.*")
+    per_category = stacked.groupBy("borough", "year", "major_category").agg(
+        *[F.sum(c).alias(c) for c in ("cat_now", "cat_before")],
+        *[F.max(c).alias(c) for c in ("year_now", "year_before")],
     )
-    current = shares.select(
-        "borough", "year", "major_category", F.col("share").alias("now"), F.lit(0.0).alias("before"),
-        F.lit(True).alias("is_now"), F.lit(False).alias("is_before"),
+    per_year = Window.partitionBy("borough", "year")
+    per_category = per_category.withColumn("year_now", F.max("year_now").over(per_year)).withColumn(
+        "year_before", F.max("year_before").over(per_year)
     )
-    previous = shares.select(
-        "borough", (F.col("year") + 1).alias("year"), "major_category", F.lit(0.0).alias("now"),
-        F.col("share").alias("before"), F.lit(False).alias("is_now"), F.lit(True).alias("is_before"),
+    difference = F.abs(
+        F.col("cat_now") * F.col("year_before") - F.col("cat_before") * F.col("year_now")
     )
-    paired = current.unionByName(previous).groupBy("borough", "year", "major_category").agg(
-        F.sum("now").alias("now"), F.sum("before").alias("before"),
-        F.max("is_now").alias("is_now"), F.max("is_before").alias("is_before"),
-    )
-    drift = paired.groupBy("borough", "year").agg(
-        (F.sum(F.abs(F.col("now") - F.col("before"))) / 2).alias("drift"),
+    drift = per_category.groupBy("borough", "year").agg(
+        F.sum(difference).alias("numerator"),
+        F.max("year_now").alias("year_now"), F.max("year_before").alias("year_before"),
         F.count(F.lit(1)).cast("int").alias("categories"),
-        F.max("is_now").alias("has_now"), F.max("is_before").alias("has_before"),
     )
+    denominator = (2 * F.col("year_now") * F.col("year_before")).cast("double")
     return (
-        drift.where(F.col("has_now") & F.col("has_before"))
-        .select("borough", "year", "drift", "categories")
+        drift.where((F.col("year_now") > 0) & (F.col("year_before") > 0))
+        .select(
+            "borough", "year",
+            F.try_divide(F.col("numerator").cast("double"), denominator).alias("drift"),
+            "categories",
+        )
         .orderBy("borough", "year")
     )
 
