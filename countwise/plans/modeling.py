@@ -47,16 +47,21 @@ def borough_monthly_forecast(facts: DataFrame, horizon: int = HORIZON) -> DataFr
         F.sum(t * y).alias("sty"), F.sum(t * t).alias("stt"), F.max("t").alias("last_t"),
     ).select(
         "borough", "month", "n", "last_t",
-        F.try_divide((F.col("n") * F.col("stt") - F.col("st") * F.col("st")).cast("double"), F.col("n")).alias("sxx"),
-        F.try_divide((F.col("n") * F.col("sty") - F.col("st") * F.col("sy")).cast("double"), F.col("n")).alias("sxy"),
+        # Centred moments as decimals: each is rounded the same way wherever
+        # it is computed and decimal sums are exact, so the fit does not
+        # depend on the order in which rows meet.
+        F.try_divide(F.col("n") * F.col("stt") - F.col("st") * F.col("st"), F.col("n")).alias("sxx"),
+        F.try_divide(F.col("n") * F.col("sty") - F.col("st") * F.col("sy"), F.col("n")).alias("sxy"),
         F.try_divide(F.col("st").cast("double"), F.col("n")).alias("mean_t"),
         F.try_divide(F.col("sy").cast("double"), F.col("n")).alias("mean_y"),
     )
     fit = per_month.groupBy("borough").agg(
-        F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0)).alias("slope"),
+        F.coalesce(
+            F.try_divide(F.sum("sxy").cast("double"), F.sum("sxx").cast("double")), F.lit(0.0)
+        ).alias("slope"),
         F.sum("n").alias("history_months"),
         F.max("last_t").alias("last_t"),
-        F.collect_list(F.struct("month", "mean_t", "mean_y")).alias("months"),
+        F.array_sort(F.collect_list(F.struct("month", "mean_t", "mean_y"))).alias("months"),
     )
     levels = F.transform(
         "months", lambda m: F.struct(m["month"].alias("month"), (m["mean_y"] - F.col("slope") * m["mean_t"]).alias("level"))
