@@ -263,3 +263,38 @@ def test_locations_and_object_scan(spark, scratch):
     zipped = [tuple(r) for r in scan_object(spark, store, "bkt/in/f.zip").collect()]
     assert zipped == [(2, "z", "b", "c", "d", 5, 2001, 1)]
     assert read_archives(spark, store + "/bkt/in/f.zip").count() == 1
+
+
+def _python_reason(line: str):
+    """The line rules written out in plain Python, for comparison."""
+    if line.endswith("\r"):
+        line = line[:-1]
+    fields = line.split(",")
+    if len(fields) < 7:
+        return "too_few_fields"
+    for text in fields[4:7]:
+        body = text[1:] if text[:1] in "+-" else text
+        if not body or any(ch not in "0123456789" for ch in body):
+            return "bad_integer"
+        if not -(2**31) <= int(text) <= 2**31 - 1:
+            return "bad_integer"
+    return None
+
+
+def test_line_rules_match_plain_python_on_random_lines(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up lines: field-like pieces mixing digits, signs, spaces, quotes,
+    # carriage returns, non-ASCII digits and long numbers.
+    pieces = ["", "0", "7", "-3", "+12", " 1", "1 ", "2147483647", "2147483648", "-2147483648",
+              "-2147483649", "1.5", "x", '"q"', "٣", "00012", "+", "-", "\r", "a b"]
+    lines = []
+    for _ in range(3000):
+        fields = [rng.choice(pieces) for _ in range(rng.randint(0, 9))]
+        line = ",".join(fields)
+        if rng.random() < 0.1:
+            line += "\r"
+        lines.append(line)
+    got = {r.line_no: r.reason for r in classify_lines(landed(spark, lines)).collect()}
+    assert [got[i + 2] for i in range(len(lines))] == [_python_reason(line) for line in lines]
