@@ -298,3 +298,15 @@ def test_line_rules_match_plain_python_on_random_lines(spark):
         lines.append(line)
     got = {r.line_no: r.reason for r in classify_lines(landed(spark, lines)).collect()}
     assert [got[i + 2] for i in range(len(lines))] == [_python_reason(line) for line in lines]
+
+
+def test_archive_export_with_a_bad_line_writes_nothing(spark, scratch):
+    from countwise.plans.suite import export_reports
+    from countwise.tables import FACT_COLUMNS
+
+    bad = _zip({"a.csv": EXPECTED_HEADER + "\nq1,b,c,d,1,2001,1\nq2,b,c,d,oops,2001,1\n"})
+    facts = zip_fact_rows(_archives(spark, {"p.zip": bad})).select(*FACT_COLUMNS)
+    destination = os.path.join(scratch, "reports")
+    with pytest.raises(Exception, match="line rules"):
+        export_reports(spark, facts, destination)
+    assert not os.path.exists(destination)
