@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
 
 from countwise.plans import analytics as A
 from countwise.plans import modeling as M
