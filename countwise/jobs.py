@@ -357,8 +357,13 @@ def approx_value_quantiles_by_major(spark: SparkSession, root: str) -> DataFrame
 
 
 def heavy_hitter_areas(spark: SparkSession, root: str) -> DataFrame:
-    """Areas holding more than a thousandth of all incidents, with their totals."""
-    return A.heavy_hitter_areas(load_facts(spark, root))
+    """Areas holding more than a thousandth of all incidents, with their totals.
+
+    The per-area totals are written to the shared work folder first, so the
+    facts are scanned once; the grand total and the filter read that table."""
+    target = work_path(spark, "area-totals")
+    A.area_totals(load_facts(spark, root)).write.parquet(target)
+    return A.heavy_hitter_areas_from_totals(spark.read.parquet(target))
 
 
 def borough_monthly_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -40,14 +40,26 @@ def approx_quantiles_by(
     )
 
 
-def heavy_hitters(df: DataFrame, key: str, measure: str, fraction: float) -> DataFrame:
-    """Keys whose total of ``measure`` exceeds ``fraction`` of the grand total.
+def key_totals(df: DataFrame, key: str, measure: str) -> DataFrame:
+    """Exact total of ``measure`` per key: a grouped sum with partial
+    aggregation, whose size is the number of keys."""
+    return df.groupBy(key).agg(F.sum(measure).alias("total"))
 
-    Totals per key are exact (a grouped sum with partial aggregation, whose
-    size is the number of keys); the grand total is a scalar subquery over
-    those totals, which reuses their shuffle instead of scanning again."""
-    totals = df.groupBy(key).agg(F.sum(measure).alias("total"))
+
+def above_fraction(totals: DataFrame, key: str, fraction: float) -> DataFrame:
+    """Keys whose total exceeds ``fraction`` of the grand total, which a
+    scalar subquery takes from the same totals."""
     grand = totals.agg(F.sum("total")).scalar()
     return totals.where(F.col("total") > grand * F.lit(fraction)).select(
         key, F.col("total").cast("double").alias("total_estimate")
     )
+
+
+def heavy_hitters(df: DataFrame, key: str, measure: str, fraction: float) -> DataFrame:
+    """Keys whose total of ``measure`` exceeds ``fraction`` of the grand total.
+
+    Lazy form: when the result is collected the subquery reuses the totals'
+    shuffle; to scan the input once under any action, write
+    :func:`key_totals` first and apply :func:`above_fraction` to the written
+    table (as the registered job does)."""
+    return above_fraction(key_totals(df, key, measure), key, fraction)

@@ -21,7 +21,13 @@ from countwise.operators.quality import (
     spelling_variants as variants_of,
 )
 from countwise.operators.ranking import dense_rank_within, top_with_ties
-from countwise.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
+from countwise.operators.sketches import (
+    above_fraction,
+    approx_distinct_by,
+    approx_quantiles_by,
+    heavy_hitters,
+    key_totals,
+)
 from countwise.operators.timeseries import (
     change_columns,
     least_squares_trend,
@@ -204,10 +210,22 @@ def approx_value_quantiles_by_major(facts: DataFrame) -> DataFrame:
     return approx_quantiles_by(facts, ("major_category",), "value", quantiles).orderBy("major_category")
 
 
-def heavy_hitter_areas(facts: DataFrame, fraction: float = 0.001) -> DataFrame:
+HEAVY_HITTER_FRACTION = 0.001
+
+
+def heavy_hitter_areas(facts: DataFrame, fraction: float = HEAVY_HITTER_FRACTION) -> DataFrame:
     return heavy_hitters(facts, "lsoa_code", "value", fraction).orderBy(F.desc("total_estimate"), "lsoa_code")
 
 
+def area_totals(facts: DataFrame) -> DataFrame:
+    """Exact incidents per area, whatever the district."""
+    return key_totals(facts, "lsoa_code", "value")
+
+
+def heavy_hitter_areas_from_totals(totals: DataFrame, fraction: float = HEAVY_HITTER_FRACTION) -> DataFrame:
+    return above_fraction(totals, "lsoa_code", fraction).orderBy(F.desc("total_estimate"), "lsoa_code")
+
+
 # Delivery gaps.
 
 def missing_months_by_borough(facts: DataFrame) -> DataFrame:

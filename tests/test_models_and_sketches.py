@@ -120,3 +120,10 @@ def test_clusters_recover_planted_groups(spark):
     assert all(len(c) == 1 for c in by_group.values())
     assert len(set().union(*by_group.values())) == 3
     assert all(not math.isnan(r.distance) and r.dominant_share > 0.8 for r in clusters)
+
+
+def test_heavy_hitter_job_equals_lazy_form(spark, root):
+    from countwise import jobs
+
+    lazy = [tuple(r) for r in A.heavy_hitter_areas(load_facts(spark, root)).collect()]
+    assert [tuple(r) for r in jobs.heavy_hitter_areas(spark, root).collect()] == lazy
