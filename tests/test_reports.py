@@ -108,3 +108,15 @@ def test_nulls_are_groups_and_sort_first(spark):
 @pytest.mark.parametrize("report", R.SUITE_REPORTS + (R.DISTINCT_YEARS,), ids=lambda r: r.name)
 def test_empty_input_gives_no_rows(spark, report):
     assert rows(report.frame(fact_frame(spark, []))) == []
+
+
+@pytest.mark.parametrize("report", R.SUITE_REPORTS + (R.DISTINCT_YEARS,), ids=lambda r: r.name)
+def test_sort_keys_are_output_columns(spark, report):
+    columns = report.build(fact_frame(spark, THREE_ROWS)).columns
+    assert all(key.lstrip("-") in columns for key in report.order)
+
+
+def test_export_stems_are_unique():
+    stems = [r.stem for r in R.SUITE_REPORTS]
+    assert len(stems) == len(set(stems))
+    assert not any(s.startswith(R.SHARE_STEM) for s in stems)
