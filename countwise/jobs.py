@@ -397,3 +397,8 @@ def area_district_moves(spark: SparkSession, root: str) -> DataFrame:
     """Years in which an area's set of districts changed from the year before."""
     return A.area_district_moves(load_facts(spark, root))
 
+
+def borough_data_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Each district's latest month with data and its lag behind the latest month overall."""
+    return A.borough_data_freshness(load_facts(spark, root))
+

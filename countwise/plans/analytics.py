@@ -323,3 +323,21 @@ def area_district_moves(facts: DataFrame) -> DataFrame:
         .orderBy("lsoa_code", "year")
     )
 
+
+def borough_data_freshness(facts: DataFrame) -> DataFrame:
+    """(borough, last_year, last_month, months_behind): each district's latest
+    month with rows and how many months it lags the latest month in the whole
+    table. Months outside 1-12 are ignored; a null district is a group of its
+    own. The lag compares per-district maxima (one row per district), so the
+    window over all of them stays small."""
+    latest = _in_calendar(facts).groupBy("borough").agg(
+        F.max(month_index(F.col("year"), F.col("month"))).alias("idx")
+    )
+    overall = F.max("idx").over(Window.partitionBy())
+    return latest.select(
+        "borough",
+        F.floor((F.col("idx") - 1) / 12).cast("int").alias("last_year"),
+        ((F.col("idx") - 1) % 12 + 1).cast("int").alias("last_month"),
+        (overall - F.col("idx")).cast("int").alias("months_behind"),
+    ).orderBy(F.desc("months_behind"), "borough")
+
