@@ -47,6 +47,7 @@ def _in_calendar(df: DataFrame) -> DataFrame:
 # Shares.
 
 def borough_share_by_year(facts: DataFrame) -> DataFrame:
+    """(year, borough, total, percentage): each district's share of its year's incidents."""
     totals = sum_by(facts, ("year", "borough"))
     return with_share_of_total(totals, "total", within=("year",)).orderBy(
         *sort_columns(("-year", "-total", "borough"))
@@ -54,6 +55,7 @@ def borough_share_by_year(facts: DataFrame) -> DataFrame:
 
 
 def minor_share_by_major_year(facts: DataFrame) -> DataFrame:
+    """(year, major, minor, total, percentage): each sub-category's share of its top-level category in that year."""
     totals = sum_by(facts, ("year", "major_category", "minor_category"))
     shares = with_share_of_total(totals, "total", within=("year", "major_category"))
     return shares.orderBy(*sort_columns(("-year", "major_category", "-total", "minor_category")))
@@ -67,6 +69,7 @@ def month_of_year_profile(facts: DataFrame) -> DataFrame:
 
 
 def share_change_by_major(facts: DataFrame) -> DataFrame:
+    """(year, major, percentage, previous_percentage, change_points): yearly category shares against the year before."""
     shares = category_shares_by_year(facts).select("year", "major_category", "percentage")
     with_prev = with_previous(shares, ("major_category",), "year", "percentage", "previous_percentage")
     return with_prev.withColumn(
@@ -77,40 +80,48 @@ def share_change_by_major(facts: DataFrame) -> DataFrame:
 # Audits.
 
 def exact_duplicate_rows(facts: DataFrame) -> DataFrame:
+    """Full rows occurring more than once (null equal to null), with their copies."""
     return repeated_rows(facts, FACT_COLUMNS)
 
 
 def natural_key_conflicts(facts: DataFrame) -> DataFrame:
+    """(area, category pair, month) keys carrying more than one distinct value."""
     return conflicting_keys(facts, NATURAL_KEY, "value").select(
         *NATURAL_KEY, "rows", "values", "min_value", "max_value"
     )
 
 
 def area_borough_conflicts(facts: DataFrame) -> DataFrame:
+    """Areas found under more than one non-null district."""
     return multi_parent_children(facts, "lsoa_code", "borough", "boroughs", "n_boroughs")
 
 
 def shared_minor_categories(facts: DataFrame) -> DataFrame:
+    """Sub-category names found under more than one top-level category."""
     return multi_parent_children(
         facts, "minor_category", "major_category", "majors", "n_majors", rows_of="all"
     )
 
 
 def out_of_range_rows(facts: DataFrame) -> DataFrame:
+    """Rows whose month is outside 1-12 or whose value is negative, with the problem."""
     return out_of_range(facts.select(*FACT_COLUMNS))
 
 
 def column_profile(facts: DataFrame) -> DataFrame:
+    """Rows, nulls, distinct values and extremes of each of the seven fact columns."""
     return profile_columns(facts, FACT_COLUMNS)
 
 
 def spelling_variants(facts: DataFrame) -> DataFrame:
+    """District spellings sharing a canonical form with another spelling."""
     return variants_of(facts, "borough").orderBy("canonical", "borough")
 
 
 # Trends and rankings.
 
 def year_over_year_by_borough(facts: DataFrame) -> DataFrame:
+    """Each district's yearly total with the previous year's, and the change."""
     totals = sum_by(facts, ("borough", "year"))
     with_prev = with_previous(totals, ("borough",), "year", "total", "previous_total")
     change, change_pct = change_columns("total", "previous_total")
@@ -120,6 +131,7 @@ def year_over_year_by_borough(facts: DataFrame) -> DataFrame:
 
 
 def rolling_12_month_by_borough(facts: DataFrame) -> DataFrame:
+    """Each district's monthly total with its trailing twelve-month total."""
     monthly = sum_by(_in_calendar(facts), ("borough", "year", "month"), total="month_total")
     indexed = monthly.withColumn("month_index", month_index(F.col("year"), F.col("month")))
     rolled = with_trailing_sum(
@@ -131,6 +143,7 @@ def rolling_12_month_by_borough(facts: DataFrame) -> DataFrame:
 
 
 def top_areas_by_year(facts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` areas with the most incidents per year, ties at the cut kept."""
     totals = sum_by(facts, ("year", "lsoa_code")).where(F.col("total").isNotNull())
     return top_with_ties(totals, ("year",), "total", k).orderBy(
         *sort_columns(("-year", "rank", "lsoa_code"))
@@ -138,6 +151,7 @@ def top_areas_by_year(facts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_minor_per_borough(facts: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` largest category pairs per district over all years, ties kept."""
     totals = sum_by(facts, ("borough", "major_category", "minor_category")).where(
         F.col("total").isNotNull()
     )
@@ -147,6 +161,7 @@ def top_minor_per_borough(facts: DataFrame, k: int = 3) -> DataFrame:
 
 
 def major_rank_by_year(facts: DataFrame) -> DataFrame:
+    """Dense rank of top-level categories by yearly total, largest first."""
     totals = sum_by(facts, ("year", "major_category"))
     return dense_rank_within(totals, ("year",), "total").orderBy(
         *sort_columns(("-year", "rank", "major_category"))
@@ -180,6 +195,7 @@ def borough_major_matrix(facts: DataFrame) -> DataFrame:
 
 
 def area_month_spikes(facts: DataFrame, threshold: float = 3.0, min_months: int = 12) -> DataFrame:
+    """Area-months whose total is more than ``threshold`` sample deviations above the area's mean."""
     monthly = sum_by(_in_calendar(facts), ("lsoa_code", "year", "month")).where(
         F.col("total").isNotNull()
     )
@@ -192,6 +208,7 @@ def area_month_spikes(facts: DataFrame, threshold: float = 3.0, min_months: int
 
 
 def trend_slope_by_borough(facts: DataFrame) -> DataFrame:
+    """Least-squares slope of each district's yearly totals against year."""
     yearly = sum_by(facts, ("borough", "year")).where(F.col("total").isNotNull())
     trend = least_squares_trend(yearly, ("borough",), "year", "total")
     return trend.where(F.col("points") >= 2).select(
@@ -202,10 +219,12 @@ def trend_slope_by_borough(facts: DataFrame) -> DataFrame:
 # Approximate summaries.
 
 def approx_distinct_areas_by_borough(facts: DataFrame) -> DataFrame:
+    """Estimated number of distinct areas per district (HyperLogLog++)."""
     return approx_distinct_by(facts, ("borough",), "lsoa_code", "areas").orderBy("borough")
 
 
 def approx_value_quantiles_by_major(facts: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of counts per top-level category."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return approx_quantiles_by(facts, ("major_category",), "value", quantiles).orderBy("major_category")
 
@@ -214,6 +233,7 @@ HEAVY_HITTER_FRACTION = 0.001
 
 
 def heavy_hitter_areas(facts: DataFrame, fraction: float = HEAVY_HITTER_FRACTION) -> DataFrame:
+    """Areas holding more than ``fraction`` of all incidents, with exact totals."""
     return heavy_hitters(facts, "lsoa_code", "value", fraction).orderBy(F.desc("total_estimate"), "lsoa_code")
 
 
@@ -223,6 +243,7 @@ def area_totals(facts: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_areas_from_totals(totals: DataFrame, fraction: float = HEAVY_HITTER_FRACTION) -> DataFrame:
+    """Heavy hitters from already computed per-area totals."""
     return above_fraction(totals, "lsoa_code", fraction).orderBy(F.desc("total_estimate"), "lsoa_code")
 
 
