@@ -32,6 +32,9 @@ DEFAULT_SHARE_YEAR = 2016
 
 @dataclass(frozen=True)
 class Report:
+    """A named report: its export folder stem, the shared aggregate that can
+    feed it, how to build its rows and its sort order (``-`` = descending)."""
+
     name: str
     stem: str
     base: str  # "geography" or "category": the shared aggregate that can feed it
@@ -59,6 +62,8 @@ def category_shares_by_year(df: DataFrame) -> DataFrame:
 
 
 def category_share_by_year(df: DataFrame) -> DataFrame:
+    """(year, major_category, percentage) for every year, newest first, the
+    largest category first within a year."""
     order = sort_columns(("-year", "-occurrences", "major_category"))
     return category_shares_by_year(df).orderBy(*order).select(
         "year", "major_category", "percentage"
