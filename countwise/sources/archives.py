@@ -70,8 +70,14 @@ def archive_member_lines(archives: DataFrame) -> DataFrame:
 
 def read_archives(spark: SparkSession, uri: str) -> DataFrame:
     """ZIP objects at ``uri`` (a file, folder or glob on any Hadoop file system)
-    as (path, content) rows, read in place by the executors."""
-    return spark.read.format("binaryFile").load(uri).select("path", "content")
+    as (path, content) rows, read in place by the executors. Only names
+    ending in ``.zip`` are read, so other objects in a folder are skipped."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .load(uri)
+        .select("path", "content")
+    )
 
 
 def zip_fact_rows(archives: DataFrame) -> DataFrame:

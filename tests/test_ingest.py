@@ -263,6 +263,8 @@ def test_locations_and_object_scan(spark, scratch):
     zipped = [tuple(r) for r in scan_object(spark, store, "bkt/in/f.zip").collect()]
     assert zipped == [(2, "z", "b", "c", "d", 5, 2001, 1)]
     assert read_archives(spark, store + "/bkt/in/f.zip").count() == 1
+    # The folder also holds f.csv; only the archive is read.
+    assert [r.path.endswith("f.zip") for r in read_archives(spark, store + "/bkt/in").collect()] == [True]
 
 
 def _python_reason(line: str):
