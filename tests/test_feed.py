@@ -120,3 +120,29 @@ def test_stream_recovers_from_a_batch_that_failed_half_way(spark, scratch, small
     assert _as_set(FD.read_current_table(spark, tables, "latest").select(*cols)) == _as_set(latest.select(*cols))
     assert _as_set(FD.read_current_table(spark, tables, "borough_year")) == _as_set(FD.borough_year_totals(latest))
     assert _as_set(FD.read_current_table(spark, tables, "monthly_totals")) == _as_set(FD.monthly_totals(latest))
+
+
+def test_daily_arrivals_recover_without_double_counting(spark, scratch, small_root, monkeypatch):
+    feed = load_table(spark, small_root, "incident_feed").select(*FD.FEED_SCHEMA.fieldNames())
+    landing, tables, checkpoint = (os.path.join(scratch, n) for n in ("landing", "tables", "checkpoint"))
+    feed.repartition(3).write.parquet(landing)
+    real_write = FD.write_snapshot
+    calls = {"n": 0}
+
+    def failing_write(df, root, table, epoch):
+        # Fails once, on the second batch of the distinct-keys stream.
+        if table == "day_keys" and epoch == 1 and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("stopped part way through the batch")
+        return real_write(df, root, table, epoch)
+
+    monkeypatch.setattr(FD, "write_snapshot", failing_write)
+    for query in FD.start_daily_arrivals(FD.read_feed_stream(spark, landing, 1), tables, checkpoint):
+        try:
+            query.awaitTermination()
+        except Exception:
+            pass
+    assert calls["n"] == 1
+    for query in FD.start_daily_arrivals(FD.read_feed_stream(spark, landing, 1), tables, checkpoint):
+        query.awaitTermination()
+    assert _as_set(FD.read_daily_arrivals(spark, tables)) == _as_set(FD.daily_arrivals(feed))
