@@ -42,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--input-format", choices=FORMATS,
                         help="parquet fact table, standard csv, landed csv lines, or zip archives "
                              "(default: from the path's extension, else parquet)")
+    export.add_argument("--name-filter",
+                        help="read only files whose names match this glob, e.g. '*.csv' (csv and lines input)")
     export.add_argument("--destination", required=True, help="folder URI for the report folders")
     export.add_argument("--files", type=int, default=1, help="CSV files per report (default 1)")
     export.add_argument("--overwrite", action="store_true", help="replace existing report folders")
@@ -53,12 +55,12 @@ def _parser() -> argparse.ArgumentParser:
 def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     fmt = _input_format(args.input, args.input_format)
     if fmt == "lines":
-        lines = read_numbered_lines(spark, args.input)
+        lines = read_numbered_lines(spark, args.input, args.name_filter)
         return export_landed_lines(spark, lines, args.destination, args.files, args.overwrite)
     if fmt == "zip":
         facts = zip_fact_rows(read_archives(spark, args.input)).select(*FACT_COLUMNS)
     elif fmt == "csv":
-        facts = read_fact_csv(spark, args.input)
+        facts = read_fact_csv(spark, args.input, name_filter=args.name_filter)
     else:
         facts = spark.read.parquet(args.input).select(*FACT_COLUMNS)
     return export_reports(

@@ -19,16 +19,20 @@ def positional_schema(names: list[str]) -> T.StructType:
     )
 
 
-def read_fact_csv(spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEMA) -> DataFrame:
+def read_fact_csv(
+    spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEMA, name_filter: str | None = None
+) -> DataFrame:
     """Comma-separated files with one header line each, as typed fact rows.
 
     Quoted fields lose their quotes, empty text reads as an empty string,
     spaces inside fields stay, blank lines are skipped. A line with another
     number of fields or an integer field that is empty, padded, decimal or out
     of range fails the read. Every column is read, so the field-count check
-    cannot be pruned away."""
+    cannot be pruned away. ``name_filter`` (a glob such as ``*.csv``) skips
+    other files in a folder."""
+    reader = spark.read.option("pathGlobFilter", name_filter) if name_filter else spark.read
     raw = (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("escape", '"')

@@ -24,8 +24,11 @@ def test_export_from_landed_lines(spark, scratch, capsys):
     os.makedirs(landing)
     with open(os.path.join(landing, "a.csv"), "w") as out:
         out.write(EXPECTED_HEADER + "\nq,N,c,d,1,2001,1\nbroken\nq,N,c,d,2,2001,2\n")
+    with open(os.path.join(landing, "manifest.txt"), "w") as out:
+        out.write("a.csv\n")
     destination = os.path.join(scratch, "out")
-    assert main(["export", "--input", landing, "--input-format", "lines", "--destination", destination], spark) == 0
+    assert main(["export", "--input", landing, "--input-format", "lines", "--name-filter", "*.csv",
+                 "--destination", destination], spark) == 0
     printed = dict(((l.split("\t")[0], l.split("\t")[1]), int(l.split("\t")[2]))
                    for l in capsys.readouterr().out.splitlines())
     assert printed[("rejected_lines", "parquet")] == 1
