@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from countwise.llm.tables import stored
 from countwise.llm.tokens import packed, text_encoder
 
 ROW_GROUP_BYTES = 32 << 20
@@ -90,8 +91,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     document columns, so tokens are only read when they are selected.
     """
     rows = spark.read.parquet(path)
-    # One row per file.
+    # One row per file, written first: Spark then knows its size and need not
+    # shuffle the tokens to join it.
     parts = rows.groupBy("file_part").agg(F.sum("n_tokens").alias("part_tokens"))
+    parts = stored(parts, "token-parts")
     so_far = F.sum("part_tokens").over(Window.orderBy("file_part"))
     bases = parts.select("file_part", (so_far - F.col("part_tokens")).alias("base"))
     return rows.join(bases, "file_part").select(
