@@ -100,6 +100,7 @@ def links_within(bits: np.ndarray, table: np.ndarray, max_bits: int) -> list[tup
     per fingerprint: from each that is reached to the one its search began at.
     """
     links, rest = [], np.arange(len(bits))
+    unsigned = bits.view(np.uint64)  # bits of negative numbers are counted as they are
     table = table.astype(np.int16)
     while len(rest) > 1:
         start, rest = rest[0], rest[1:]
@@ -107,7 +108,7 @@ def links_within(bits: np.ndarray, table: np.ndarray, max_bits: int) -> list[tup
         while reached and len(rest):
             at = reached.pop()
             near = np.abs(table[rest] - table[at]).max(axis=1) <= max_bits
-            near[near] = np.bitwise_count(bits[rest[near]] ^ bits[at]) <= max_bits
+            near[near] = np.bitwise_count(unsigned[rest[near]] ^ unsigned[at]) <= max_bits
             if near.any():
                 found = rest[near].tolist()
                 links += [(int(bits[start]), int(bits[i])) for i in found]
