@@ -25,13 +25,15 @@ HIDDEN = 8
 WORD_SIZE = 8
 CHAR_SIZE, CHAR_SLOTS = 8, 1 << 12
 # A word gets a vector of its own when this share of the training texts has it.
-KNOWN_WORD_SHARE = 0.01
+KNOWN_WORD_SHARE = 0.03
 # Labelled texts of each class that the network learns from at most, and
 # windows of each, spread evenly over the text.
 TRAINING_TEXTS = 1200
 TRAINING_WINDOWS = 6
 
-DECAY = 0.005
+DECAY = 0.01
+# Windows in a training step, and the least epochs and steps.
+BATCH, EPOCHS, STEPS = 128, 4, 400
 
 _BLANK = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 Weights = dict[str, np.ndarray]
@@ -195,7 +197,7 @@ def gradients(weights: Weights, slots, ids: np.ndarray, labels: np.ndarray) -> t
     return loss, grads
 
 
-def train(texts: list[list[str]], labels: list[int], epochs: int = 4, seed: int = 0) -> Model:
+def train(texts: list[list[str]], labels: list[int], seed: int = 0) -> Model:
     """Fit the network to texts given as lists of windows.
 
     In a toxic text only some windows need to be toxic. The first epoch takes
@@ -217,7 +219,7 @@ def train(texts: list[list[str]], labels: list[int], epochs: int = 4, seed: int
     weights, random = new_weights(len(known), seed), np.random.default_rng(seed)
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in weights.items()}
     scores, steps = np.zeros(len(windows)), 0
-    for epoch in range(epochs):
+    for epoch in range(max(EPOCHS, -(-STEPS * BATCH // len(windows)))):
         chosen = np.arange(len(windows))
         if epoch:
             order = np.lexsort((-scores, owner))
@@ -225,8 +227,8 @@ def train(texts: list[list[str]], labels: list[int], epochs: int = 4, seed: int
             third = (np.bincount(owner)[owner[order]] + 2) // 3
             chosen = order[(toxic[order] == 0) | (place < third)]
         random.shuffle(chosen)
-        for at in range(0, len(chosen), 128):
-            batch = chosen[at : at + 128]
+        for at in range(0, len(chosen), BATCH):
+            batch = chosen[at : at + BATCH]
             slots, ids = _batch(known, [words[i] for i in batch])
             _, grads = gradients(weights, slots, ids, toxic[batch])
             steps += 1
