@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--name-filter",
                         help="read only files whose names match this glob, e.g. '*.csv' (csv and lines input)")
     export.add_argument("--destination", required=True, help="folder URI for the report folders")
+    export.add_argument("--publish-to", help="second folder URI that gets the same reports from the same scan")
     export.add_argument("--files", type=int, default=1, help="CSV files per report (default 1)")
     export.add_argument("--overwrite", action="store_true", help="replace existing report folders")
     export.add_argument("--resume", action="store_true",
@@ -56,7 +57,10 @@ def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     fmt = _input_format(args.input, args.input_format)
     if fmt == "lines":
         lines = read_numbered_lines(spark, args.input, args.name_filter)
-        return export_landed_lines(spark, lines, args.destination, args.files, args.overwrite)
+        return export_landed_lines(
+            spark, lines, args.destination, args.files, args.overwrite, resume=args.resume,
+            publish_to=args.publish_to,
+        )
     if fmt == "zip":
         facts = zip_fact_rows(read_archives(spark, args.input)).select(*FACT_COLUMNS)
     elif fmt == "csv":
@@ -64,7 +68,8 @@ def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         facts = spark.read.parquet(args.input).select(*FACT_COLUMNS)
     return export_reports(
-        spark, facts, args.destination, files=args.files, overwrite=args.overwrite, resume=args.resume
+        spark, facts, args.destination, files=args.files, overwrite=args.overwrite, resume=args.resume,
+        publish_to=args.publish_to,
     )
 
 

@@ -1,10 +1,7 @@
 """Forecasts and clusters built from the fact table.
 
-Forecast: per district, monthly totals are fitted with an additive model,
-total ~ level[calendar month] + b * t, where t counts months, by least
-squares from exact per-(district, month) sums. The fit tables hold at most
-twelve rows per district, so the fit and the next twelve months are
-aggregates and small joins.
+Forecast: each district's monthly totals, summed in Spark first, are fitted
+with medians, so single months with huge counts cannot steer the result.
 
 Clusters: each area is described by its mix of top-level categories (share
 of its incidents per category) and grouped with MLlib's distributed k-means.
@@ -12,12 +9,48 @@ of its incidents per category) and grouped with MLlib's distributed k-means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.operators.aggregate import sum_by
+from countwise.session import work_path
 
 HORIZON = 12
+# The seasonal model must beat the plain median by this much on the last year.
+SEASONAL_GAIN = 0.1
+
+FORECAST_SCHEMA = (
+    "borough string, year int, month int, horizon int, forecast double, "
+    "trend double, seasonal double, history_months int"
+)
+
+
+def seasonal_fit(t: np.ndarray, totals: np.ndarray) -> tuple[float, float, np.ndarray]:
+    """Slope per month, base level and the level of each calendar month.
+
+    The slope is the median change from a month to the same month a year
+    later; levels are medians of what it leaves. A calendar month that never
+    occurs gets the base level."""
+    later = dict(zip(t + 12, totals))
+    changes = [total - later[at] for at, total in zip(t, totals) if at in later]
+    slope = float(np.median(changes)) / 12 if changes else 0.0
+    rest = totals - slope * t
+    levels = [np.median(rest[t % 12 == month]) if (t % 12 == month).any() else np.nan for month in range(12)]
+    base = float(np.median(rest))
+    return slope, base, np.where(np.isnan(levels), base, levels)
+
+
+def _is_seasonal(t: np.ndarray, totals: np.ndarray) -> bool:
+    """Whether trend and season foretell the last twelve months clearly better than a median."""
+    last = t > t.max() - 12
+    if (~last).sum() < 24:
+        return False
+    slope, _, levels = seasonal_fit(t[~last], totals[~last])
+    seasonal = np.abs(levels[t[last] % 12] + slope * t[last] - totals[last]).mean()
+    plain = np.abs(np.median(totals[~last]) - totals[last]).mean()
+    return seasonal < (1 - SEASONAL_GAIN) * plain
 
 
 def borough_monthly_forecast(facts: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -27,107 +60,99 @@ def borough_monthly_forecast(facts: DataFrame, horizon: int = HORIZON) -> DataFr
     below zero. Months outside 1-12 and months whose total is null are left
     out of the fit.
 
-    The fit is least squares of total on t with one level per calendar month:
-    the slope is the within-month estimator sum(Sxy) / sum(Sxx) over calendar
-    months, each month's level is its mean total minus slope x its mean t.
-    ``trend`` is the mean level plus slope x t; ``seasonal`` is the month's
-    level minus the mean level (zero for a calendar month never seen).
-
-    Plan: one scan; sums per (district, calendar month); one row per district
-    holding its at most twelve month levels in a map; the horizon exploded
-    from that row. No joins."""
+    A district whose last year follows its trend and season is forecast by
+    them (:func:`seasonal_fit`); any other, by the median of its months. The
+    facts are summed to one row per district and month before the fit, so a
+    task holds one district's months at a time."""
     monthly = (
         sum_by(facts.where(F.col("month").between(1, 12)), ("borough", "year", "month"))
         .where(F.col("total").isNotNull())
-        .withColumn("t", F.col("year") * 12 + F.col("month") - 1)
-    )
-    t, y = F.col("t").cast("decimal(38,0)"), F.col("total").cast("decimal(38,0)")
-    per_month = monthly.groupBy("borough", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(t).alias("st"), F.sum(y).alias("sy"),
-        F.sum(t * y).alias("sty"), F.sum(t * t).alias("stt"), F.max("t").alias("last_t"),
-    ).select(
-        "borough", "month", "n", "last_t",
-        # Centred moments as decimals: each is rounded the same way wherever
-        # it is computed and decimal sums are exact, so the fit does not
-        # depend on the order in which rows meet.
-        F.try_divide(F.col("n") * F.col("stt") - F.col("st") * F.col("st"), F.col("n")).alias("sxx"),
-        F.try_divide(F.col("n") * F.col("sty") - F.col("st") * F.col("sy"), F.col("n")).alias("sxy"),
-        F.try_divide(F.col("st").cast("double"), F.col("n")).alias("mean_t"),
-        F.try_divide(F.col("sy").cast("double"), F.col("n")).alias("mean_y"),
-    )
-    fit = per_month.groupBy("borough").agg(
-        F.coalesce(
-            F.try_divide(F.sum("sxy").cast("double"), F.sum("sxx").cast("double")), F.lit(0.0)
-        ).alias("slope"),
-        F.sum("n").alias("history_months"),
-        F.max("last_t").alias("last_t"),
-        F.array_sort(F.collect_list(F.struct("month", "mean_t", "mean_y"))).alias("months"),
     )
-    levels = F.transform(
-        "months", lambda m: F.struct(m["month"].alias("month"), (m["mean_y"] - F.col("slope") * m["mean_t"]).alias("level"))
-    )
-    fit = fit.withColumn("levels", F.map_from_entries(levels)).withColumn(
-        "base",
-        F.try_divide(F.aggregate(F.map_values("levels"), F.lit(0.0), lambda acc, x: acc + x), F.size("levels")),
+
+    def forecast(history: pd.DataFrame) -> pd.DataFrame:
+        t = (history["year"] * 12 + history["month"] - 1).to_numpy(np.int64)
+        totals = history["total"].to_numpy(np.float64)
+        slope, base, levels = 0.0, float(np.median(totals)), np.full(12, np.median(totals))
+        if _is_seasonal(t, totals):
+            slope, base, levels = seasonal_fit(t, totals)
+        ahead = np.arange(1, horizon + 1)
+        future = t.max() + ahead
+        trend, season = base + slope * future, levels[future % 12] - base
+        return pd.DataFrame({
+            "borough": history["borough"].iloc[0], "year": future // 12, "month": future % 12 + 1,
+            "horizon": ahead, "forecast": np.maximum(trend + season, 0.0), "trend": trend,
+            "seasonal": season, "history_months": len(t),
+        })
+
+    return monthly.groupBy("borough").applyInPandas(forecast, FORECAST_SCHEMA).orderBy(
+        "borough", "year", "month"
     )
-    future = fit.select(
-        "borough", "history_months", "base", "slope", "last_t", "levels",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
-    ).withColumn("t", F.col("last_t") + F.col("horizon"))
-    future = future.withColumn("year", F.floor(F.col("t") / 12).cast("int")).withColumn(
-        "month", (F.col("t") % 12 + 1).cast("int")
+
+
+def category_mix(facts: DataFrame) -> DataFrame:
+    """Per area: (lsoa_code, total, shares), where ``total`` is the sum of all
+    its values and ``shares`` lists (category, share) by category. A category
+    whose sum is not above zero has no share; an area may have none at all.
+
+    The sums per (area, category) are written to the shared work folder, so
+    the facts are read once however often the mix is used."""
+    path = work_path(facts.sparkSession, "area-category-sums")
+    sum_by(facts, ("lsoa_code", "major_category")).write.parquet(path)
+    sums = facts.sparkSession.read.parquet(path)
+    counted = F.when(F.col("total") > 0, F.col("total"))
+    area = sums.groupBy("lsoa_code").agg(
+        F.sum("total").alias("total"),
+        F.sum(counted).alias("counted"),
+        F.array_sort(F.collect_list(F.when(F.col("total") > 0, F.struct("major_category", "total")))).alias("sums"),
     )
-    trend = F.col("base") + F.col("slope") * F.col("t")
-    season = F.coalesce(F.try_element_at(F.col("levels"), F.col("month")) - F.col("base"), F.lit(0.0))
-    return future.select(
-        "borough", "year", "month", F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(trend + season, F.lit(0.0)).alias("forecast"), trend.alias("trend"),
-        season.alias("seasonal"), F.col("history_months").cast("int").alias("history_months"),
-    ).orderBy("borough", "year", "month")
-
-
-def category_mix(facts: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per area: its total and its share of incidents in each top-level
-    category (columns named after the categories, in sorted order). Only
-    non-negative values count, and only areas with a positive total appear.
-    The category list is the pivot's distinct values: a small, bounded set."""
-    counted = facts.where(F.col("value") > 0)
-    per_category = sum_by(counted, ("lsoa_code", "major_category"))
-    wide = per_category.groupBy("lsoa_code").pivot("major_category").agg(F.first("total")).na.fill(0)
-    categories = sorted(c for c in wide.columns if c != "lsoa_code")
-    total = sum((F.col(f"`{c}`") for c in categories), F.lit(0))
-    mixed = wide.withColumn("total", total).where(F.col("total") > 0)
-    shares = [F.try_divide(F.col(f"`{c}`"), F.col("total")).alias(c) for c in categories]
-    return mixed.select("lsoa_code", F.col("total").cast("long").alias("total"), *shares), categories
+    shares = F.transform("sums", lambda s: F.struct(
+        s["major_category"].alias("category"), (s["total"] / F.col("counted")).alias("share")
+    ))
+    return area.select("lsoa_code", "total", shares.alias("shares"))
 
 
 def area_category_clusters(facts: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Areas grouped by category mix with k-means: (lsoa_code, cluster, total,
-    dominant_category, dominant_share, distance to the cluster centre)."""
+    dominant_category, dominant_share, distance to the cluster centre). Every
+    area appears; one without a category above zero has no cluster."""
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    mix, categories = category_mix(facts)
-    renamed = mix.select("lsoa_code", "total", *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(categories)])
-    names = [f"c{i}" for i in range(len(categories))]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(renamed)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors)
-    centres = assigned.sparkSession.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
-        "cluster int, centre array<double>",
+    from pyspark.ml.functions import array_to_vector
+
+    mix = category_mix(facts)
+    # Categories are data: each gets a position in the vectors by its order.
+    names = mix.select(F.explode("shares.category").alias("category")).distinct()
+    places = names.select(
+        "category", (F.row_number().over(Window.orderBy("category")) - 1).alias("place")
     )
-    shares = vector_to_array("features")
-    labelled = F.array(*[F.struct(F.col(n).alias("share"), F.lit(c).alias("category"))
-                         for n, c in zip(names, categories)])
-    top = F.array_max(labelled)
-    out = assigned.withColumn("cluster", F.col("cluster").cast("int")).join(F.broadcast(centres), "cluster")
-    distance = F.sqrt(F.aggregate(
-        F.zip_with(shares, F.col("centre"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
-    ))
-    return out.select(
-        "lsoa_code", "cluster", "total",
-        top["category"].alias("dominant_category"), top["share"].alias("dominant_share"),
-        distance.alias("distance"),
+    size = places.count()
+    flat = mix.select("lsoa_code", F.explode("shares").alias("s")).select("lsoa_code", "s.*")
+    placed = flat.withColumnRenamed("category", "of").join(
+        places, F.col("of").eqNullSafe(F.col("category"))
+    )
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", "share")))
+    dense = F.transform(
+        F.sequence(F.lit(0), F.lit(max(size, 1) - 1)),
+        lambda place: F.coalesce(F.try_element_at("by_place", place), F.lit(0.0)),
+    )
+    vectors = placed.groupBy("lsoa_code").agg(by_place.alias("by_place")).select(
+        F.col("lsoa_code").alias("area"), dense.alias("point")
+    )
+    top = F.array_max(F.transform("shares", lambda s: F.struct(s["share"], s["category"])))
+    areas = mix.select(
+        "lsoa_code", "total", top["category"].alias("dominant_category"), top["share"].alias("dominant_share")
+    )
+    if not size:
+        return areas.select(
+            "lsoa_code", F.lit(None).cast("int").alias("cluster"), "total", "dominant_category",
+            "dominant_share", F.lit(None).cast("double").alias("distance"),
+        ).orderBy("lsoa_code")
+    features = vectors.withColumn("features", array_to_vector("point"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    centres = F.array(*[F.array(*[F.lit(float(x)) for x in centre]) for centre in model.clusterCenters()])
+    squares = F.zip_with("point", F.get(centres, F.col("cluster")), lambda a, b: (a - b) * (a - b))
+    assigned = model.transform(features).select(
+        "area", "cluster", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance")
+    )
+    return areas.join(assigned, F.col("lsoa_code").eqNullSafe(F.col("area")), "left").select(
+        "lsoa_code", "cluster", "total", "dominant_category", "dominant_share", "distance"
     ).orderBy("cluster", "lsoa_code")

@@ -40,7 +40,7 @@ def _member_lines(path: str, data: bytes) -> Iterator[tuple[str, int, str]]:
                 for number, raw in enumerate(member, start=1):
                     if raw.endswith(b"\n"):
                         raw = raw[:-1]
-                    yield info.filename, number, raw.decode("utf-8", errors="replace")
+                    yield info.filename, number, raw.decode("utf-8")
 
 
 def explode_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

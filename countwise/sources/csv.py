@@ -20,7 +20,8 @@ def positional_schema(names: list[str]) -> T.StructType:
 
 
 def read_fact_csv(
-    spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEMA, name_filter: str | None = None
+    spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEMA, name_filter: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Comma-separated files with one header line each, as typed fact rows.
 
@@ -29,12 +30,15 @@ def read_fact_csv(
     number of fields or an integer field that is empty, padded, decimal or out
     of range fails the read. Every column is read, so the field-count check
     cannot be pruned away. ``name_filter`` (a glob such as ``*.csv``) skips
-    other files in a folder."""
+    other files in a folder. ``multi_line`` reads quoted text that holds line
+    breaks; each file is then read by one task, so it is off by default and
+    such a file fails the read."""
     reader = spark.read.option("pathGlobFilter", name_filter) if name_filter else spark.read
     raw = (
         reader.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

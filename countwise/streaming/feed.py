@@ -80,6 +80,12 @@ def unique_submissions(feed: DataFrame) -> DataFrame:
 
 # Batch audits.
 
+def unique_by_key(feed: DataFrame) -> DataFrame:
+    """Distinct submissions, already partitioned by natural key: repeats share
+    their key, so one exchange serves this step and a grouping by key."""
+    return feed.repartition(*KEY).dropDuplicates([*KEY, "submission_id"])
+
+
 def month_end_micros(year: Column, month: Column) -> Column:
     """00:00 UTC on the first day of the month after (year, month), in
     microseconds since the epoch."""
@@ -92,10 +98,9 @@ def late_submissions(feed: DataFrame, late_days: int = 60) -> DataFrame:
     of their data month."""
     elapsed = F.unix_micros("received_at") - month_end_micros(F.col("year"), F.col("month"))
     days_late = F.floor(elapsed / F.lit(86_400_000_000)).cast("int")
+    # Repeats are identical rows, so they are removed from the few late rows only.
     return (
-        unique_submissions(feed)
-        .withColumn("days_late", days_late)
-        .where(F.col("days_late") > late_days)
+        unique_submissions(feed.withColumn("days_late", days_late).where(F.col("days_late") > late_days))
         .select("submission_id", *KEY, "received_at", "days_late")
     )
 
@@ -119,7 +124,7 @@ def corrections(feed: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("value", "received_at"), _version_order())
     last = F.max_by(F.struct("value", "received_at"), _version_order())
     return (
-        unique_submissions(feed)
+        unique_by_key(feed)
         .groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("versions"), first.alias("first"), last.alias("last"))
         .where(F.col("versions") > 1)
@@ -138,7 +143,7 @@ def revision_impact(feed: DataFrame) -> DataFrame:
     the month's total as first submitted against its current total."""
     first = F.min_by("value", _version_order())
     current = F.max_by("value", _version_order())
-    per_key = unique_submissions(feed).groupBy(*KEY).agg(
+    per_key = unique_by_key(feed).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("versions"), first.alias("first_value"), current.alias("current_value")
     )
     per_month = per_key.groupBy("year", "month").agg(
@@ -291,9 +296,13 @@ class DayUpsert:
         if has_epoch(spark, self.root, self.table, epoch):
             return
         before = read_latest(spark, self.root, self.table, self.schema, before=epoch)
-        updated = days.select(*self.schema.fieldNames())
-        table = before.join(updated.select("window_start"), ["window_start"], "left_anti").unionByName(updated)
-        write_snapshot(table, self.root, self.table, epoch)
+        # Used twice below; without this the stateful aggregation would run twice.
+        updated = days.select(*self.schema.fieldNames()).persist()
+        try:
+            kept = before.join(updated.select("window_start"), ["window_start"], "left_anti")
+            write_snapshot(kept.unionByName(updated), self.root, self.table, epoch)
+        finally:
+            updated.unpersist()
 
 
 ARRIVAL_SCHEMA = T.StructType([DAILY_SCHEMA["window_start"], DAILY_SCHEMA["submissions"], DAILY_SCHEMA["value_sum"]])

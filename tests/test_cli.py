@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from countwise.cli import main
 from countwise.tables import EXPECTED_HEADER, load_facts
 
@@ -60,3 +62,37 @@ def test_export_from_zip_archives_and_csv_files(spark, scratch, capsys):
     assert main(["export", "--input", os.path.join(drop, "plain.csv"),
                  "--destination", os.path.join(scratch, "from_csv")], spark) == 0
     assert _counts(capsys.readouterr().out)[("total_crimes_by_borough", "csv")] == 1
+
+
+def test_landed_export_publishes_refuses_and_resumes(spark, scratch, capsys):
+    import shutil
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "w") as out:
+        out.write(EXPECTED_HEADER + "\nq,N,c,d,1,2001,1\nbroken\n")
+    first, second = os.path.join(scratch, "out"), os.path.join(scratch, "published")
+    args = ["export", "--input", landing, "--input-format", "lines", "--destination", first]
+    assert main([*args, "--publish-to", second], spark) == 0
+    counts = _counts(capsys.readouterr().out)
+    assert sorted(os.listdir(first)) == sorted(os.listdir(second))
+    with pytest.raises(FileExistsError):
+        main(args, spark)
+    shutil.rmtree(os.path.join(first, "borough_csv"))
+    os.remove(os.path.join(first, "rejected_lines", "_SUCCESS"))
+    assert main([*args, "--resume"], spark) == 0
+    assert _counts(capsys.readouterr().out) == counts
+
+
+def test_refused_export_reads_and_writes_nothing(spark, scratch):
+    from countwise.plans.suite import export_reports
+    from countwise.tables import FACT_SCHEMA
+
+    os.makedirs(os.path.join(scratch, "crime_percentage_2001_csv"))
+    with open(os.path.join(scratch, "gone.json"), "w") as out:
+        out.write("{}")
+    facts = spark.read.schema(FACT_SCHEMA).json(os.path.join(scratch, "gone.json"))
+    os.remove(os.path.join(scratch, "gone.json"))  # reading it now would fail
+    with pytest.raises(FileExistsError):
+        export_reports(spark, facts, scratch)
+    assert os.listdir(scratch) == ["crime_percentage_2001_csv"]

@@ -14,7 +14,7 @@ from countwise.plans import analytics as A
 from countwise.plans import modeling as M
 from countwise.tables import load_facts
 
-from .conftest import fact_frame
+from .conftest import data_root, fact_frame
 
 
 @pytest.fixture(scope="module")
@@ -78,14 +78,28 @@ def test_forecast_recovers_trend_and_season(spark):
     assert forecast[0].year == 2019 and forecast[0].month == 1 and forecast[0].horizon == 1
 
 
-def test_forecast_matches_least_squares_with_month_levels(spark):
-    df = _series(spark, 1.5, [4, -4] * 6, noise=5.0, seed=4)
-    rows = [(r.year * 12 + r.month - 1, r.month, r.value) for r in df.collect()]
-    design = np.array([[t] + [1.0 if m == k else 0.0 for k in range(1, 13)] for t, m, _ in rows])
-    coef, *_ = np.linalg.lstsq(design, np.array([v for *_, v in rows], dtype=float), rcond=None)
-    for row in M.borough_monthly_forecast(df).collect():
-        t = row.year * 12 + row.month - 1
-        assert row.forecast == pytest.approx(coef[0] * t + coef[row.month], rel=1e-9)
+def test_forecast_ignores_single_huge_months(spark):
+    df = _series(spark, 2, [10, -10, 5, -5, 0, 0, 3, -3, 8, -8, 0, 0])
+    clean = {(r.year, r.month): r.forecast for r in M.borough_monthly_forecast(df).collect()}
+    huge = (F.col("year") == 2016) & (F.col("month") == 5)
+    spiked = df.withColumn("value", F.when(huge, F.lit(1_000_000)).otherwise(F.col("value")).cast("int"))
+    for row in M.borough_monthly_forecast(spiked).collect():
+        assert row.forecast == pytest.approx(clean[(row.year, row.month)], rel=0.02)
+
+
+def test_forecast_is_no_worse_than_the_median_on_a_held_out_year(spark):
+    facts = load_facts(spark, data_root("sf0.1"))
+    months = facts.where(F.col("month").between(1, 12)).groupBy("borough", "year", "month").agg(
+        F.sum("value").alias("total")
+    ).where("total is not null").toPandas()
+    history, held = months[months.year < 2019], months[months.year == 2019]
+    known = history.groupby("borough").total.agg(["median", "size"])
+    held = held.join(known[known["size"] >= 60], on="borough", how="inner")
+    predicted = M.borough_monthly_forecast(facts.where("year < 2019")).toPandas()
+    both = held.merge(predicted, on=["borough", "year", "month"])
+    assert len(both) > 100
+    error = (both.forecast - both.total).abs().mean()
+    assert error <= (both["median"] - both.total).abs().mean() * 1.001
 
 
 def test_forecast_beats_flat_mean_on_held_out_year(spark):
@@ -122,6 +136,22 @@ def test_clusters_recover_planted_groups(spark):
     assert all(not math.isnan(r.distance) and r.dominant_share > 0.8 for r in clusters)
 
 
+def test_clusters_keep_every_area_and_its_total(spark):
+    rows = [
+        ("a", "D", "Theft", "x", 5, 2019, 1), ("a", "D", "theft", "x", 3, 2019, 1),
+        ("a", "D", "total", "x", 2, 2019, 1), ("a", "D", "Theft", "x", -1, 2019, 2),
+        ("b", "D", "total", "x", 9, 2019, 1), ("b", "D", "Theft", "x", -4, 2019, 1),
+        ("zero", "D", "Theft", "x", 0, 2019, 1), ("none", "D", "Theft", "x", None, 2019, 1),
+    ]
+    found = {r.lsoa_code: r for r in M.area_category_clusters(fact_frame(spark, rows), k=2).collect()}
+    assert {area: r.total for area, r in found.items()} == {"a": 9, "b": 5, "zero": 0, "none": None}
+    assert found["a"].dominant_category == "Theft" and found["a"].dominant_share == pytest.approx(4 / 9)
+    assert found["b"].dominant_share == 1.0
+    assert found["zero"].cluster is None and found["none"].cluster is None
+    only_zero = fact_frame(spark, rows[-2:])
+    assert sorted(r.lsoa_code for r in M.area_category_clusters(only_zero).collect()) == ["none", "zero"]
+
+
 def test_heavy_hitter_job_equals_lazy_form(spark, root):
     from countwise import jobs
 
