@@ -312,3 +312,31 @@ def test_archive_export_with_a_bad_line_writes_nothing(spark, scratch):
     with pytest.raises(Exception, match="line rules"):
         export_reports(spark, facts, destination)
     assert not os.path.exists(destination)
+
+
+def test_line_breaks_in_quoted_text_need_multi_line(spark, scratch):
+    from countwise.sources.csv import read_fact_csv
+    from countwise.tables import EXPECTED_HEADER
+
+    path = os.path.join(scratch, "breaks.csv")
+    with open(path, "w") as out:
+        out.write(EXPECTED_HEADER + '\nq,"North\nside",c,d,1,2001,1\n')
+    assert [r.borough for r in read_fact_csv(spark, path, multi_line=True).collect()] == ["North\nside"]
+    with pytest.raises(Exception):
+        read_fact_csv(spark, path).collect()
+
+
+def test_invalid_utf8_in_an_archive_fails_the_job(spark):
+    import io
+    import zipfile
+
+    from countwise.sources.archives import zip_fact_rows
+    from countwise.tables import EXPECTED_HEADER
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        # The byte is broken on purpose.
+        archive.writestr("a.csv", EXPECTED_HEADER.encode() + b"\nq,N\xff,c,d,1,2001,1\n")
+    archives = spark.createDataFrame([("x.zip", buffer.getvalue())], "path string, content binary")
+    with pytest.raises(Exception, match="UnicodeDecodeError|invalid start byte"):
+        zip_fact_rows(archives).collect()

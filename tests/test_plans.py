@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -46,3 +47,41 @@ def test_scans_read_only_needed_columns(spark, root):
 @pytest.mark.parametrize("name", ["total_by_year_area", "natural_key_conflicts", "exact_duplicate_rows"])
 def test_no_broadcast_of_growing_data(spark, root, name):
     assert "BroadcastExchange" not in final_plan(getattr(jobs, name)(spark, root))
+
+
+def test_numbering_lines_does_not_move_their_text(spark, scratch):
+    from countwise.sources.lines import read_numbered_lines
+
+    with open(os.path.join(scratch, "big.csv"), "w") as out:
+        out.writelines(f"line {n} of some length\n" for n in range(60_000))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    blocks = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")  # below the file's size
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300k")
+    try:
+        lines = read_numbered_lines(spark, os.path.join(scratch, "big.csv"))
+        plan = final_plan(lines)
+        assert "Exchange hashpartitioning" not in plan and "BroadcastExchange" in plan
+        assert lines.where("line <> concat('line ', line_no - 1, ' of some length')").count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", blocks)
+
+
+def test_file_summary_sorts_no_line_text(spark, root):
+    plan = final_plan(jobs.ingest_file_summary(spark, root))
+    below = plan[plan.index("partial_"):]
+    assert re.search(r"Project \[file_name#\d+, CASE WHEN \(line_no", below)
+    assert not re.search(r"partial_[a-z]+\(CASE WHEN [^)]*line#", plan)
+
+
+@pytest.mark.parametrize("name", ["feed_corrections", "feed_revision_impact"])
+def test_feed_audits_exchange_submissions_once(spark, root, name):
+    plan = final_plan(getattr(jobs, name)(spark, root))
+    by_key = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert sum("lsoa_code" in keys or "submission_id" in keys for keys in by_key) == 1
+
+
+def test_late_submissions_are_filtered_before_repeats_are_removed(spark, root):
+    plan = final_plan(jobs.feed_late_submissions(spark, root))
+    assert plan.rindex("Filter") > plan.rindex("Exchange hashpartitioning(submission_id")
