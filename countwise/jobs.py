@@ -9,9 +9,11 @@ stream jobs first write their folders (under the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countwise.plans import analytics as A
 from countwise.plans import modeling as M
+from countwise.plans import releases as RL
 from countwise.plans import reports as R
 from countwise.plans import suite as S
 from countwise.session import work_path
@@ -402,3 +404,49 @@ def borough_data_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Each district's latest month with data and its lag behind the latest month overall."""
     return A.borough_data_freshness(load_facts(spark, root))
 
+
+def hotspot_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest areas that hold half of each category's incidents in a year."""
+    return A.hotspot_concentration(load_facts(spark, root))
+
+
+def district_merge_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """District spellings or names that share most of their areas in the same years."""
+    return A.district_merge_candidates(load_facts(spark, root))
+
+
+# Releases.
+
+def clean_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per area, category and month with one spelling per district; rows
+    that contradict each other go to a table of their own."""
+    return RL.clean_facts(load_facts(spark, root))[0]
+
+
+def monthly_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the feed into the facts, writes them and exports every report from them."""
+    target = work_path(spark, "merged-facts")
+    RL.merged_facts(load_facts(spark, root), _feed(spark, root)).write.parquet(target)
+    merged = spark.read.parquet(target)
+    S.export_reports(spark, merged.select(*FACT_COLUMNS), work_path(spark, "reports"))
+    return merged
+
+
+def release_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Reported totals that the feed's submissions add, remove or change."""
+    facts = load_facts(spark, root)
+    return RL.total_changes(facts, RL.merged_facts(facts, _feed(spark, root)).select(*FACT_COLUMNS))
+
+
+def feed_vintage_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each data month's total as it stood at the end of every later month."""
+    return RL.vintage_totals(_feed(spark, root))
+
+
+def report_suite_with_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Exports every report to a destination and a publish location from one
+    scan; returns the rows read back per place and folder."""
+    places = {"destination": work_path(spark, "reports"), "publish": work_path(spark, "published")}
+    counts = S.export_to_places(spark, load_facts(spark, root), tuple(places.values()))
+    both = [frame.select(F.lit(place).alias("place"), "*") for place, frame in zip(places, counts)]
+    return both[0].unionByName(both[1])

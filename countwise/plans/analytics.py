@@ -362,3 +362,61 @@ def borough_data_freshness(facts: DataFrame) -> DataFrame:
         (overall - F.col("idx")).cast("int").alias("months_behind"),
     ).orderBy(F.desc("months_behind"), "borough")
 
+
+def hotspot_concentration(facts: DataFrame) -> DataFrame:
+    """Per year and top-level category: the fewest areas that hold half of its
+    incidents, and their share of the year's areas.
+
+    Areas with equal totals are counted together first, so the running sum
+    goes over distinct totals instead of areas."""
+    per_area = sum_by(facts, ("year", "major_category", "lsoa_code"))
+    v, n = F.coalesce(F.greatest("total", F.lit(0)), F.lit(0)), F.col("n")
+    sizes = per_area.groupBy("year", "major_category", v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("year", "major_category")
+    larger = group.orderBy(F.desc("v"))
+    running = sizes.select(
+        "year", "major_category", "v", "n",
+        F.sum(F.col("v") * n).over(group).alias("total"),
+        (F.sum(F.col("v") * n).over(larger) - F.col("v") * n).alias("before"),
+        (F.sum("n").over(larger) - n).alias("areas_before"),
+    )
+    # Areas of this size that are still needed to reach half.
+    needed = F.expr("areas_before + (total - 2 * before + 2 * v - 1) div (2 * v)")
+    crossing = (F.col("v") > 0) & (2 * F.col("before") < F.col("total"))
+    reached = crossing & (2 * (F.col("before") + F.col("v") * n) >= F.col("total"))
+    halves = running.groupBy("year", "major_category").agg(
+        F.max("total").alias("total"),
+        F.coalesce(F.max(F.when(reached, needed)), F.lit(0)).alias("areas_for_half"),
+    )
+    areas = facts.select("year", "lsoa_code").distinct().groupBy(F.col("year").alias("of_year")).agg(
+        F.count(F.lit(1)).alias("areas")
+    )
+    return halves.join(areas, F.col("year").eqNullSafe(F.col("of_year"))).select(
+        "year", "major_category", "total", "areas_for_half", "areas",
+        (100 * F.col("areas_for_half") / F.col("areas")).alias("pct_of_areas"),
+    ).orderBy("year", "major_category")
+
+
+def district_merge_candidates(facts: DataFrame) -> DataFrame:
+    """Pairs of stored districts that share more than half of the area-years of
+    the one that has fewer.
+
+    Area-years with the same set of districts are counted together, so pairs
+    are formed once per distinct set."""
+    area_years = facts.where("borough is not null").select("borough", "lsoa_code", "year").distinct()
+    sets = area_years.groupBy("lsoa_code", "year").agg(F.array_sort(F.collect_set("borough")).alias("districts"))
+    sets = sets.groupBy("districts").agg(F.count(F.lit(1)).alias("n"))
+    one = sets.select(F.explode("districts").alias("borough"), "n").groupBy("borough").agg(F.sum("n").alias("size"))
+    several = sets.where(F.size("districts") > 1)
+    pairs = (
+        several.select("districts", "n", F.posexplode("districts").alias("place", "borough_a"))
+        .select("borough_a", "n", F.explode(F.expr("slice(districts, place + 2, size(districts))")).alias("borough_b"))
+        .groupBy("borough_a", "borough_b").agg(F.sum("n").alias("shared_area_years"))
+    )
+    a = one.select(F.col("borough").alias("borough_a"), F.col("size").alias("area_years_a"))
+    b = one.select(F.col("borough").alias("borough_b"), F.col("size").alias("area_years_b"))
+    smaller = F.least("area_years_a", "area_years_b")
+    return pairs.join(a, "borough_a").join(b, "borough_b").where(2 * F.col("shared_area_years") > smaller).select(
+        "borough_a", "borough_b", "area_years_a", "area_years_b", "shared_area_years",
+        (F.col("shared_area_years") / smaller).alias("overlap"),
+    ).orderBy("borough_a", "borough_b")

@@ -34,10 +34,12 @@ def object_uri(store: str, location: str) -> str:
 def scan_object(spark: SparkSession, store: str, location: str) -> DataFrame:
     """Typed fact rows of one object: a key ending in ``.zip`` is read as an
     archive of CSV members, any other key as one landed CSV file parsed with
-    the line rules. Returns (line_no, seven fact columns) for accepted lines."""
+    the line rules. Returns (member, line_no, seven fact columns) for accepted
+    lines; ``member`` names the archive's member and is null for a CSV file."""
     uri = object_uri(store, location)
     if location.endswith(".zip"):
         rows = zip_fact_rows(read_archives(spark, uri))
-        return rows.select(F.col("line_no").cast("long").alias("line_no"), *FACT_COLUMNS)
+        return rows.select("member", F.col("line_no").cast("long").alias("line_no"), *FACT_COLUMNS)
     lines = read_numbered_lines(spark, uri)
-    return accepted_rows(lines, keep=("line_no",))
+    rows = accepted_rows(lines, keep=("line_no",))
+    return rows.select(F.lit(None).cast("string").alias("member"), "*")

@@ -259,9 +259,9 @@ def test_locations_and_object_scan(spark, scratch):
     with open(os.path.join(scratch, "bkt", "in", "f.zip"), "wb") as out:
         out.write(_zip({"m.csv": EXPECTED_HEADER + "\nz,b,c,d,5,2001,1\n"}))
     rows = [tuple(r) for r in scan_object(spark, store, "bkt/in/f.csv").orderBy("line_no").collect()]
-    assert rows == [(2, "q", "b", "c", "d", 1, 2001, 1), (4, "q", "b", "c", "d", 2, 2002, 2)]
+    assert rows == [(None, 2, "q", "b", "c", "d", 1, 2001, 1), (None, 4, "q", "b", "c", "d", 2, 2002, 2)]
     zipped = [tuple(r) for r in scan_object(spark, store, "bkt/in/f.zip").collect()]
-    assert zipped == [(2, "z", "b", "c", "d", 5, 2001, 1)]
+    assert zipped == [("m.csv", 2, "z", "b", "c", "d", 5, 2001, 1)]
     assert read_archives(spark, store + "/bkt/in/f.zip").count() == 1
     # The folder also holds f.csv; only the archive is read.
     assert [r.path.endswith("f.zip") for r in read_archives(spark, store + "/bkt/in").collect()] == [True]
