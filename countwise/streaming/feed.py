@@ -13,9 +13,8 @@ Streaming design
   version count and current version in state and emits, per micro-batch,
   only the keys that changed, with their cumulative values.
 * ``foreachBatch`` merges those keys into the ``latest`` table, rewriting
-  only the data months that hold changed keys, and refreshes only the
-  affected groups of the derived tables (``monthly_totals``,
-  ``borough_year``). Tables are epoch-versioned snapshots (see
+  only the data months that hold changed keys, and adds the difference to
+  the derived tables (``monthly_totals``, ``borough_year``). Tables are epoch-versioned snapshots (see
   :mod:`countwise.streaming.snapshots`), so a replayed batch changes nothing,
   and the checkpoint restarts the stream where it stopped.
 * Daily arrivals are two windowed streaming aggregations (distinct
@@ -59,15 +58,6 @@ LATEST_SCHEMA = T.StructType(
     + [FEED_SCHEMA["borough"], FEED_SCHEMA["value"], FEED_SCHEMA["submission_id"],
        FEED_SCHEMA["received_at"], T.StructField("versions", T.LongType())]
 )
-MONTHLY_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-    T.StructField("major_category", T.StringType()), T.StructField("total", T.LongType()),
-    T.StructField("keys", T.LongType()),
-])
-BOROUGH_YEAR_SCHEMA = T.StructType([
-    T.StructField("borough", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("total", T.LongType()),
-])
 DAILY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("submissions", T.LongType()),
     T.StructField("keys", T.LongType()), T.StructField("value_sum", T.LongType()),
@@ -215,30 +205,39 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def _same_months(touched, manifest):
-    return set(touched)
+# Derived tables: group keys, and the columns that readers get beside them.
+DERIVED = {
+    "monthly_totals": (["year", "month", "major_category"], ["total", "keys"]),
+    "borough_year": (["borough", "year"], ["total"]),
+}
+# What is stored per group. Values that are not null are counted, so that a
+# total is known to be null again once the last of them is withdrawn.
+SUMS = ("total", "known_values", "keys")
 
 
-def _whole_years(touched, manifest):
-    years = {year for year, _ in touched}
-    return {month for month in manifest if month[0] in years}
+def _sums_schema(groups: list[str]) -> T.StructType:
+    return T.StructType([FEED_SCHEMA[name] for name in groups] + [T.StructField(name, T.LongType()) for name in SUMS])
 
 
-# Derived tables: name, group keys, derivation from current versions, schema,
-# and which data months of ``latest`` an affected group can draw on.
-DERIVED = (
-    ("monthly_totals", ("year", "month", "major_category"), monthly_totals, MONTHLY_SCHEMA, _same_months),
-    ("borough_year", ("borough", "year"), borough_year_totals, BOROUGH_YEAR_SCHEMA, _whole_years),
-)
+def _parts(versions: DataFrame, groups: list[str], sign: int) -> DataFrame:
+    """What each version adds to its group's sums, or takes from them with a ``sign`` of -1."""
+    value = F.col("value").cast("long")
+    return versions.select(
+        *groups,
+        (F.coalesce(value, F.lit(0)) * sign).alias("total"),
+        (value.isNotNull().cast("long") * sign).alias("known_values"),
+        F.lit(sign).cast("long").alias("keys"),
+    )
 
 
 class CurrentTablesMerge:
-    """foreachBatch handler: merges changed keys into ``latest`` and refreshes
-    the affected groups of the derived tables under ``root``.
+    """foreachBatch handler: merges changed keys into ``latest`` and carries
+    the change into the derived tables under ``root``.
 
     ``latest`` is partitioned by data month and only the months holding
-    changed keys are rewritten; the derived tables are small (one row per
-    group) and are rewritten whole, recomputing only the affected groups."""
+    changed keys are rewritten. The derived tables are small (one row per
+    group): the new versions are added to their sums and the replaced ones
+    taken off, so unchanged keys are not read again for them."""
 
     def __init__(self, root: str):
         self.root = root
@@ -246,7 +245,7 @@ class CurrentTablesMerge:
     def __call__(self, changed_state: DataFrame, epoch: int) -> None:
         spark = changed_state.sparkSession
         done = has_partitioned_epoch(spark, self.root, "latest", epoch) and all(
-            has_epoch(spark, self.root, name, epoch) for name, *_ in DERIVED
+            has_epoch(spark, self.root, name, epoch) for name in DERIVED
         )
         if done:
             return
@@ -257,16 +256,14 @@ class CurrentTablesMerge:
         manifest = read_manifest(spark, self.root, "latest", before=epoch)
         previous = read_partitions(spark, manifest, LATEST_SCHEMA, set(touched))
         merged = previous.join(keys, KEY, "left_anti").unionByName(changed)
-        current = write_partitions(merged, self.root, "latest", epoch, manifest, touched)
-        replaced = previous.join(keys, KEY, "left_semi")
-        for name, groups, derive, schema, scope in DERIVED:
-            groups = list(groups)
-            affected = replaced.select(*groups).unionByName(changed.select(*groups)).distinct()
-            latest = read_partitions(spark, current, LATEST_SCHEMA, scope(touched, current))
-            fresh = derive(latest.join(affected, groups, "left_semi"))
-            before = read_latest(spark, self.root, name, schema, before=epoch)
-            table = before.join(affected, groups, "left_anti").unionByName(fresh)
-            write_snapshot(table, self.root, name, epoch)
+        write_partitions(merged, self.root, "latest", epoch, manifest, touched)
+        replaced = previous.join(keys, KEY, "left_semi").persist()
+        for name, (groups, _) in DERIVED.items():
+            before = read_latest(spark, self.root, name, _sums_schema(groups), before=epoch)
+            parts = before.unionByName(_parts(changed, groups, 1)).unionByName(_parts(replaced, groups, -1))
+            sums = parts.groupBy(*groups).agg(*[F.sum(column).alias(column) for column in SUMS])
+            write_snapshot(sums.where(F.col("keys") > 0), self.root, name, epoch)
+        replaced.unpersist()
         changed.unpersist()
 
 
@@ -340,8 +337,10 @@ def read_current_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     ``borough_year``."""
     if table == "latest":
         return read_partitions(spark, read_manifest(spark, root, "latest"), LATEST_SCHEMA)
-    schema = {"monthly_totals": MONTHLY_SCHEMA, "borough_year": BOROUGH_YEAR_SCHEMA}[table]
-    return read_latest(spark, root, table, schema)
+    groups, columns = DERIVED[table]
+    sums = read_latest(spark, root, table, _sums_schema(groups))
+    total = F.when(F.col("known_values") > 0, F.col("total"))
+    return sums.withColumn("total", total).select(*groups, *columns)
 
 
 def read_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Epoch-versioned snapshot tables for stream merges.
 
 A stream's ``foreachBatch`` handler writes each table it maintains as a new
-Parquet folder ``<root>/<table>/epoch=<epoch>-<attempt>``. A folder counts
+Parquet folder ``<root>/<table>/epoch=<epoch>/<attempt>``. A folder counts
 once its Spark job committed (``_SUCCESS``); readers take the newest committed
 epoch. A batch replayed after a failure finds the previous epoch's snapshot,
 recomputes the same result and writes it under a new attempt name, so
@@ -19,44 +19,46 @@ from pyspark.sql import types as T
 
 from countwise.session import is_complete, list_folder
 
-_FOLDER = re.compile(r"^epoch=(\d+)-([0-9a-f]+)$")
+_FOLDER = re.compile(r"^epoch=(\d+)$")
 
 
-def _versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
-    """(epoch, folder) of every version folder, newest first; one listing."""
-    found = []
-    for name in list_folder(spark, base):
-        match = _FOLDER.match(name)
-        if match:
-            found.append((int(match.group(1)), f"{base}/{name}"))
-    return sorted(found, reverse=True)
+def _committed(spark: SparkSession, base: str, epoch: int, marker: str = "") -> str | None:
+    """The committed attempt at ``epoch``, if there is one."""
+    folder = f"{base}/epoch={epoch:012d}"
+    attempts = (f"{folder}/{name}" for name in list_folder(spark, folder))
+    return next((path for path in attempts if is_complete(spark, f"{path}{marker}")), None)
 
 
 def _newest_committed(
-    spark: SparkSession, base: str, marker: str = "", before: int | None = None, epoch: int | None = None
+    spark: SparkSession, base: str, marker: str = "", before: int | None = None
 ) -> str | None:
-    """The newest committed version folder older than ``before`` (or of
-    exactly ``epoch``). Versions are checked newest first, so a running
-    stream pays one or two existence checks, not one per past epoch."""
-    for version, folder in _versions(spark, base):
-        if before is not None and version >= before:
-            continue
-        if epoch is not None and version != epoch:
-            continue
-        if is_complete(spark, f"{folder}{marker}"):
-            return folder
-    return None
+    """The newest committed version folder, or the newest older than ``before``.
+
+    A running stream knows its epoch and steps back from there, so what a
+    micro-batch lists does not grow with the number of past epochs.
+    """
+    if before is None:
+        matches = map(_FOLDER.match, list_folder(spark, base))
+        epochs = sorted((int(match[1]) for match in matches if match), reverse=True)
+    else:
+        epochs = range(before - 1, -1, -1)
+    versions = (_committed(spark, base, epoch, marker) for epoch in epochs)
+    return next((path for path in versions if path), None)
 
 
 def has_epoch(spark: SparkSession, root: str, table: str, epoch: int) -> bool:
     """True when a committed version of ``table`` exists for ``epoch``."""
-    return _newest_committed(spark, f"{root.rstrip('/')}/{table}", epoch=epoch) is not None
+    return _committed(spark, f"{root.rstrip('/')}/{table}", epoch) is not None
 
 
 def latest_path(spark: SparkSession, root: str, table: str, before: int | None = None) -> str | None:
     return _newest_committed(spark, f"{root.rstrip('/')}/{table}", before=before)
 
 
+def _new_version(root: str, table: str, epoch: int) -> str:
+    return f"{root.rstrip('/')}/{table}/epoch={epoch:012d}/{uuid.uuid4().hex[:12]}"
+
+
 def read_latest(
     spark: SparkSession, root: str, table: str, schema: T.StructType, before: int | None = None
 ) -> DataFrame:
@@ -69,7 +71,7 @@ def read_latest(
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, epoch: int) -> str:
-    path = f"{root.rstrip('/')}/{table}/epoch={epoch:012d}-{uuid.uuid4().hex[:12]}"
+    path = _new_version(root, table, epoch)
     df.write.parquet(path)
     return path
 
@@ -83,8 +85,7 @@ _PARTITIONS = ("part_year", "part_month")
 
 
 def has_partitioned_epoch(spark: SparkSession, root: str, table: str, epoch: int) -> bool:
-    base = f"{root.rstrip('/')}/{table}"
-    return _newest_committed(spark, base, "/_manifest", epoch=epoch) is not None
+    return _committed(spark, f"{root.rstrip('/')}/{table}", epoch, "/_manifest") is not None
 
 
 def read_manifest(
@@ -119,11 +120,11 @@ def write_partitions(
     epoch: int,
     manifest: dict[tuple[int, int], str],
     touched: list[tuple[int, int]],
-) -> dict[tuple[int, int], str]:
+) -> None:
     """Writes the rows of the ``touched`` months (``df`` must hold all of
-    them and nothing else) and a new manifest; returns the new manifest."""
+    them and nothing else) and a new manifest."""
     spark = df.sparkSession
-    folder = f"{root.rstrip('/')}/{table}/epoch={epoch:012d}-{uuid.uuid4().hex[:12]}"
+    folder = _new_version(root, table, epoch)
     (
         df.withColumn(_PARTITIONS[0], F.col("year"))
         .withColumn(_PARTITIONS[1], F.col("month"))
@@ -140,4 +141,3 @@ def write_partitions(
     spark.createDataFrame(rows, "year int, month int, path string").coalesce(1).write.parquet(
         f"{folder}/_manifest"
     )
-    return current

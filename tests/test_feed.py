@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from countwise.session import list_folder
 from countwise.streaming import feed as FD
+from countwise.streaming import snapshots as SN
 from countwise.tables import load_table
 
 UTC = dt.timezone.utc
@@ -81,6 +83,30 @@ def test_stream_matches_batch_after_restart_and_replay(spark, scratch, small_roo
     assert _as_set(FD.read_current_table(spark, tables, "borough_year")) == _as_set(FD.borough_year_totals(latest))
 
 
+def test_totals_follow_withdrawn_values_and_changed_districts(spark, scratch):
+    feed = feed_frame(spark)
+    deliveries = [feed.where("submission_id in (1, 2, 4)"), feed.where("submission_id > 2")]
+    tables = _run(spark, scratch, deliveries, lambda s, t, c: [FD.start_current_tables(s, t, c)])
+    assert _as_set(FD.read_current_table(spark, tables, "borough_year")) == {
+        ("South", 2019, None), ("North", 2019, 4), ("East", 2019, 9)
+    }
+    assert _as_set(FD.read_current_table(spark, tables, "monthly_totals")) == {
+        (2019, 12, "Theft", None, 1), (2019, 11, "Arson", 4, 1), (2019, 1, "Theft", 9, 1)
+    }
+
+
+def test_a_micro_batch_lists_only_the_epoch_before(spark, scratch, monkeypatch):
+    for epoch in range(3):
+        SN.write_snapshot(spark.range(epoch), scratch, "t", epoch)
+    listed = []
+    monkeypatch.setattr(SN, "list_folder", lambda s, folder: listed.append(folder) or list_folder(s, folder))
+    schema = spark.range(0).schema
+    assert SN.read_latest(spark, scratch, "t", schema, before=3).count() == 2
+    assert [os.path.basename(folder) for folder in listed] == ["epoch=000000000002"]
+    assert SN.read_latest(spark, scratch, "t", schema, before=0).count() == 0
+    assert SN.read_latest(spark, scratch, "t", schema).count() == 2
+
+
 def test_daily_arrivals_stream_matches_batch(spark, scratch):
     feed = feed_frame(spark)
     deliveries = [feed.where("submission_id <= 3"), feed.where("submission_id > 3"), feed.where("submission_id = 1")]
