@@ -29,9 +29,9 @@ KNOWN_WORD_SHARE = 0.03
 # Labelled texts of each class that the network learns from at most, and
 # windows of each, spread evenly over the text.
 TRAINING_TEXTS = 1200
-TRAINING_WINDOWS = 6
+TRAINING_WINDOWS = 64
 
-DECAY = 0.01
+DECAY = 0.005
 # Windows in a training step, and the least epochs and steps.
 BATCH, EPOCHS, STEPS = 128, 4, 400
 
@@ -244,10 +244,11 @@ def train(texts: list[list[str]], labels: list[int], seed: int = 0) -> Model:
             slots, ids = _batch(known, words[at : at + 1024])
             scores[at : at + 1024] = _logits(weights, _vectors(weights, slots), ids)
     # A text is as toxic as its worst window, so 0.5 is set between whole texts.
+    # Some texts are labelled toxic by mistake; the lowest tenth has no say.
     worst = np.full(len(texts), -np.inf)
     np.maximum.at(worst, owner, scores)
     is_toxic = np.array(labels) == 1
-    low, high = np.quantile(worst[~is_toxic], 0.99), np.quantile(worst[is_toxic], 0.01)
+    low, high = np.quantile(worst[~is_toxic], 0.99), np.quantile(worst[is_toxic], 0.1)
     weights["level"] -= np.float32((low + high) / 2)
     return Model(known, weights)
 
