@@ -3,7 +3,8 @@
 Text that repeats itself compresses far better than prose, and text without
 structure, such as encoded data, hardly compresses. The zstandard ratio of the
 whole text and of fixed chunks is held against limits for texts of that length,
-as longer texts always compress better.
+as longer texts always compress better. The last chunk ends with the text, so
+every byte is checked.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ZSTD_LEVEL = 3
-CHUNK_BYTES = 4096
 
 # From this many bytes on: lowest and highest ratio of the whole text.
 WHOLE_BANDS = (
@@ -28,8 +28,14 @@ WHOLE_BANDS = (
     (4096, 1.5, 4.0),
     (32768, 1.5, 5.0),
 )
-# Lowest and highest ratio of a full chunk, and the share of chunks that may lie outside.
-CHUNK_BAND = (1.4, 4.0)
+# Chunk sizes with their lowest and highest ratio; a text is cut by the largest that fits.
+CHUNK_BANDS = (
+    (128, 1.0, 3.0),
+    (256, 1.1, 3.0),
+    (1024, 1.3, 3.5),
+    (4096, 1.4, 4.0),
+)
+# Share of a text that may lie in chunks outside their band.
 ODD_CHUNKS = 0.2
 
 _SYMBOLS = b"#*$%&|<>"
@@ -71,15 +77,26 @@ def text_counts(text: str | None) -> dict[str, int]:
 
 
 def compression(text: str | None, compressor) -> tuple[float, float]:
-    """The whole text's ratio and the share of full chunks outside their band."""
+    """The whole text's ratio and the share of its bytes in chunks outside their band.
+
+    The last chunk overlaps the one before; bytes in both count once. A text
+    shorter than the smallest chunk has none.
+    """
     data = (text or "").encode("utf-8", "surrogatepass")
     if not data:
         return 0.0, 0.0
     whole = len(data) / len(compressor.compress(data))
-    starts = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    ratios = [CHUNK_BYTES / len(compressor.compress(data[i : i + CHUNK_BYTES])) for i in starts]
-    odd = sum(not CHUNK_BAND[0] <= ratio <= CHUNK_BAND[1] for ratio in ratios)
-    return whole, odd / len(ratios) if ratios else 0.0
+    odd = reached = 0
+    for size, low, high in reversed(CHUNK_BANDS):
+        if len(data) >= size:
+            for at in range(0, len(data), size):
+                start = min(at, len(data) - size)
+                ratio = size / len(compressor.compress(data[start : start + size]))
+                if not low <= ratio <= high:
+                    odd += start + size - max(start, reached)
+                    reached = start + size
+            break
+    return whole, odd / len(data)
 
 
 def in_band(size: int, whole: float, odd_chunks: float) -> bool:
