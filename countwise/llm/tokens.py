@@ -8,6 +8,9 @@ several times faster and gives the same ids:
 * a lower-casing vocabulary with word ends is encoded word by word, and each
   word's ids are kept for its next use. This holds for Latin script; a text
   with any other letter or a control character goes through ``tokenizers``.
+
+A text that holds an added token, such as an end mark, goes through ``tokenizers``
+with either vocabulary, as the mark then has an id of its own.
 """
 
 from __future__ import annotations
@@ -99,29 +102,36 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.reference = Tokenizer.from_file(path)
-        self.reference.encode_special_tokens = True
+        self._added = [token["content"] for token in spec["added_tokens"]]
         ranks = _merge_ranks(spec)
         if spec["model"]["end_of_word_suffix"]:
             ranks[_WORD_END] = len(spec["model"]["vocab"])
             words = tiktoken.Encoding("words", pat_str=r".+", mergeable_ranks=ranks, special_tokens={})
             self._ids = WordIds(words._core_bpe.encode_single_piece)
-            self.encode = self._encode_words
+            self._encode = self._encode_words
         else:
             self._texts = tiktoken.Encoding(
                 "texts", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
             )
-            self.encode = self._encode_text
-
-    def _encode_text(self, text: str | None) -> bytes:
-        """Ids of ``text``, packed; null counts as empty."""
-        return packed(self._texts.encode_ordinary(text)) if text else b""
+            self._encode = self._encode_text
 
-    def _encode_words(self, text: str | None) -> bytes:
+    def encode(self, text: str | None) -> bytes:
         """Ids of ``text``, packed; null counts as empty."""
         if not text:
             return b""
+        if any(token in text for token in self._added):
+            return self._encode_slowly(text)
+        return self._encode(text)
+
+    def _encode_slowly(self, text: str) -> bytes:
+        return packed(self.reference.encode(text, add_special_tokens=False).ids)
+
+    def _encode_text(self, text: str) -> bytes:
+        return packed(self._texts.encode_ordinary(text))
+
+    def _encode_words(self, text: str) -> bytes:
         if _NOT_LATIN.search(text):
-            return packed(self.reference.encode(text, add_special_tokens=False).ids)
+            return self._encode_slowly(text)
         words = _LATIN_WORDS.findall(unicodedata.normalize("NFC", text).lower())
         return b"".join(map(self._ids.__getitem__, words))
 

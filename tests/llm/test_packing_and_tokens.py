@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from countwise.llm import packing, token_files
 from countwise.llm.tables import stored
@@ -23,6 +24,8 @@ TEXTS = [
     "control \x1c\x85​ characters",
     "word " * 3000,
 ]
+# Made-up texts that hold the marks of the vocabularies.
+MARKED = ["one<|endoftext|>two", "<|startoftext|> Three <|endoftext|>", "<|ENDOFTEXT|> <|endoftext"]
 
 
 @pytest.fixture(scope="module")
@@ -34,12 +37,13 @@ def docs(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_tokenizers_library(name):
     encoder = text_encoder(tokenizer_file(name))
+    library = Tokenizer.from_file(tokenizer_file(name))
     chosen = random.Random(5)
     letters = [chr(i) for i in range(0x200)] + list(" \n\t'  stredvmll") * 8
-    texts = [text for text in TEXTS if text] + [
+    texts = [text for text in TEXTS if text] + MARKED + [
         "".join(chosen.choices(letters, k=chosen.randint(1, 40))) for _ in range(3000)
     ]
-    for text, found in zip(texts, encoder.reference.encode_batch(texts, add_special_tokens=False)):
+    for text, found in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == found.ids, text
 
 
