@@ -5,6 +5,9 @@ that vectors close in space tend to be close in the order. Several projections,
 each with a shift of its own, make up for pairs that one curve tears apart. A
 query looks through a window of every ordering, cut into blocks of rows; what
 the windows find is merged and ranked by the exact inner product.
+
+Vectors are searched in bands of similar length, each with orderings of its own,
+so that a few long vectors do not crowd the others into a corner of the curve.
 """
 
 from __future__ import annotations
@@ -53,15 +56,18 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 def _curve_keys(dimensions: int, largest: float, seed: int):
     """A function from vectors to their keys on every curve.
 
-    Stored vectors get one more component that makes all of them equally long.
-    The largest inner product then belongs to the smallest angle.
+    Stored vectors get one more component that makes all of them equally long,
+    and queries are scaled to that length. The largest inner product then belongs
+    to the smallest angle.
     """
 
     @F.arrow_udf("array<long>")
     def keys(vectors: pa.Array, is_query: pa.Array) -> pa.Array:
-        rows = vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimensions) / largest
+        rows = vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
+        asks = is_query.to_numpy(zero_copy_only=False)
+        rows /= np.where(asks, np.sqrt(np.square(rows).sum(axis=1)), largest)[:, None]
         missing = np.sqrt(np.maximum(0.0, 1.0 - np.square(rows).sum(axis=1)))
-        missing[is_query.to_numpy(zero_copy_only=False)] = 0.0
+        missing[asks] = 0.0
         rows = np.column_stack([rows, missing])
         random = np.random.default_rng(seed)
         found = []
@@ -117,9 +123,9 @@ def nearest_vectors(
 
     ``vectors`` needs ``vec_id`` and ``embedding``; ``is_query`` selects the
     queries among its rows. Nearest is the largest inner product, in double
-    precision; ties go to the smaller ``vec_id``. All other vectors are
-    candidates. Vectors that are null, zero or hold a null or non-finite
-    component take no part, nor do those shorter than the longest. Repeated
+    precision; ties go to the smaller ``vec_id``. All other vectors with as many
+    components are candidates. Vectors that are null, zero or hold a null or
+    non-finite component take no part. Repeated
     rows count once. Of equal vectors, only the ``k + 1`` smallest ids can ever
     be among the nearest, so one point stands for all of them.
     """
@@ -127,29 +133,39 @@ def nearest_vectors(
         "vec_id", "embedding", is_query.alias("is_query")
     )
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    ends = valid.agg(F.max(F.size("embedding")).alias("size"), F.max(norm).alias("norm")).first()
-    if ends.size is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    valid = valid.where(F.size("embedding") == ends.size).distinct()
+    valid = valid.distinct()
     first = F.row_number().over(Window.partitionBy("embedding", "is_query").orderBy("vec_id"))
     equal = valid.withColumn("copy", first).where(F.col("copy") <= k + 1)
     smallest = F.slice(F.array_sort(F.collect_set("vec_id")), 1, k + 1)
-    keys = _curve_keys(ends.size, ends.norm, seed)
     classes = equal.groupBy("embedding").agg(smallest.alias("ids"), F.max("is_query").alias("asked"))
-    sides = classes.select("embedding", "ids", F.lit(False).alias("is_query")).union(
-        classes.where("asked").select("embedding", F.array().cast("array<long>"), F.lit(True))
+    # Lengths within a band differ by a factor of two at most.
+    band = F.coalesce(F.round(F.log2(norm)), F.lit(float("-inf")))
+    classes = stored(
+        classes.select("*", F.size("embedding").alias("size"), norm.alias("norm"), band.alias("band")),
+        "vector-classes",
     )
-    numbered = stored(sides.withColumn("point", F.monotonically_increasing_id()), "points")
-    points = stored(numbered.withColumn("keys", keys("embedding", "is_query")), "points")
-    asked = valid.where("is_query").select("vec_id", "embedding")
-    asked = asked.join(points.where("is_query").select("embedding", "point"), "embedding")
-    found = stored(_search_blocks(points, _blocks(points), ends.size, k, window_share), "found")
+    # One row per number of components and power of two.
+    bands = classes.groupBy("size", "band").agg(F.max("norm").alias("norm"), F.count("*").alias("rows"))
+    asked = valid.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding")
+    found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    for row in bands.collect():
+        same_size = classes.where(F.col("size") == row["size"])
+        members = same_size.where(F.col("band") == row.band)
+        sides = members.select("embedding", "ids", F.lit(False).alias("is_query")).union(
+            same_size.where("asked").select("embedding", F.array().cast("array<long>"), F.lit(True))
+        )
+        keys = _curve_keys(row["size"], row.norm, seed)
+        numbered = stored(sides.withColumn("point", F.monotonically_increasing_id()), "points")
+        points = stored(numbered.withColumn("keys", keys("embedding", "is_query")), "points")
+        # Queries can outnumber the vectors of a small band, so all of it is searched.
+        share = window_share if row.rows > 3 * BLOCK_ROWS else 1.0
+        near = stored(_search_blocks(points, _blocks(points), row["size"], k, share), "found")
+        queries = asked.join(points.where("is_query").select("embedding", "point"), "embedding")
+        found = found.union(queries.join(near, "point").select("query_id", "vec_id", "score"))
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        asked.select(F.col("vec_id").alias("query_id"), "point")
-        .join(found, "point")
-        .where("vec_id <> query_id")
+        found.where("vec_id <> query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best))
