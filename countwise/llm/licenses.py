@@ -50,7 +50,7 @@ def _template_words() -> list[tuple[int, str, str]]:
 
 
 def _lines(files: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each line's distinct words that occur in a template, and how many others it has."""
+    """Each line's distinct words, those of templates (``hits``) apart from the ``others``."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), F.lit(0)))
     known = F.array(*[F.lit(word) for word in vocabulary])
     return (
@@ -60,17 +60,31 @@ def _lines(files: DataFrame, vocabulary: list[str]) -> DataFrame:
             "path",
             "line_no",
             F.array_intersect("words", known).alias("hits"),
-            F.size("words").alias("n_words"),
+            F.array_except("words", known).alias("others"),
         )
     )
 
 
+def _squared_weights(lines: DataFrame, near: DataFrame, total: int) -> DataFrame:
+    """``others, outside``: the summed squared weights of each set of other words in ``near``."""
+    found = lines.select(F.explode("others").alias("word")).groupBy("word").count()
+    weight = 1 + F.log(F.lit(1.0 + total) / (1 + F.col("count")))
+    sets = near.select("others").distinct().withColumn("set", F.monotonically_increasing_id())
+    sets = stored(sets, "license-other-words")
+    sums = (
+        sets.select("set", F.explode("others").alias("word"))
+        .join(found, "word")
+        .groupBy("set")
+        .agg(F.sum(weight * weight).alias("outside"))
+    )
+    return sets.join(sums, "set").select("others", "outside")
+
+
 def file_licenses(files: DataFrame) -> DataFrame:
     """``path, license, cosine``: the best template of each file that reaches ``MIN_COSINE``.
 
     Words count once a line, weighted by how rare they are among all lines of
-    ``files``. A word outside the templates weighs as if it occurred in one
-    line. Equal scores go to the first identifier in order.
+    ``files``. Equal scores go to the first identifier in order.
     """
     rows = _template_words()
     vocabulary = sorted({word for _, _, word in rows})
@@ -80,21 +94,33 @@ def file_licenses(files: DataFrame) -> DataFrame:
     hits = lines.select(F.explode("hits").alias("word")).groupBy("word").count().collect()
     found = {row["word"]: row["count"] for row in hits}
     weight = {word: 1 + math.log((1 + total) / (1 + found.get(word, 0))) for word in vocabulary}
-    other = 1 + math.log((1 + max(total, 1)) / 2)
 
     squares = F.create_map(*[F.lit(x) for word in vocabulary for x in (word, weight[word] ** 2)])
     inside = F.aggregate("hits", F.lit(0.0), lambda total, word: total + squares[word])
-    outside = (F.col("n_words") - F.size("hits")) * F.lit(other**2)
-    # No template can score above the share of the line's length that its known words make up.
+    lengths, parts = {}, {}
+    for number, _, word in rows:
+        lengths[number] = lengths.get(number, 0.0) + weight[word] ** 2
+        parts.setdefault(number, []).append(word)
+
+    def dot(number: int) -> Column:
+        shared = F.array_intersect("hits", F.array(*map(F.lit, parts[number])))
+        total = F.aggregate(shared, F.lit(0.0), lambda total, word: total + squares[word])
+        return total / math.sqrt(lengths[number])
+
+    # Every word weighs 1 at least, which rules out most lines before the others are weighed.
+    least = F.col("inside") + F.size("others")
     near = (
         lines.where(F.size("hits") > 0)
         .withColumn("inside", inside)
-        .withColumn("length", F.col("inside") + outside)
-        .where(F.col("inside") >= F.col("length") * F.lit(MIN_COSINE**2))
+        .where(F.col("inside") >= least * F.lit(MIN_COSINE**2))
+        .where(F.greatest(*map(dot, parts)) >= F.sqrt(least) * F.lit(MIN_COSINE - 1e-6))
+        .withColumn("others", F.array_sort("others"))
+    )
+    near = stored(near, "license-near-lines")
+    near = (
+        near.join(stored(_squared_weights(lines, near, total), "license-lengths"), "others", "left")
+        .withColumn("length", F.col("inside") + F.coalesce("outside", F.lit(0.0)))
     )
-    lengths = {}
-    for number, _, word in rows:
-        lengths[number] = lengths.get(number, 0.0) + weight[word] ** 2
     templates = files.sparkSession.createDataFrame(
         [(n, name, word, weight[word] ** 2 / math.sqrt(lengths[n])) for n, name, word in rows],
         "template int, license string, word string, part double",
