@@ -7,10 +7,13 @@ text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages``
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.llm import (
+    language_model,
     mixing,
     neighbors,
     packing,
@@ -20,9 +23,12 @@ from countwise.llm import (
     token_files,
     toxicity,
     url_filter,
+    vector_codes,
+    whitening,
 )
 from countwise.llm.tables import stored
 from countwise.llm.tokens import tokenizer_file
+from countwise.llm.vectors import usable_vectors
 from countwise.session import work_path
 from countwise.tables import load_table
 
@@ -125,3 +131,33 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", token_files.tokens_crc32("tokens").alias("ids_crc32")
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the first eight whitened principal components."""
+    whitened = whitening.whiten(load_table(spark, root, "embeddings"), components=8)
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code of four bytes, with its error and that of its label."""
+    vectors = usable_vectors(load_table(spark, root, "embeddings")).select("vec_id", "label", "embedding")
+    vectors = stored(vectors, "code-vectors")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = stored(vector_codes.encode_vectors(vectors, books), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log-probability; a seventh of the documents is held out from training."""
+    docs = load_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(docs.select("doc_id", held_out.alias("held_out"), "text"), ~held_out)
