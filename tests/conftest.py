@@ -15,6 +15,8 @@ import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
+# Spark runs a Python worker per core, so each does its linear algebra alone.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
 
 
 def data_root(scale: str = "sf0.01") -> str:
