@@ -15,6 +15,7 @@ from countwise.plans import analytics as A
 from countwise.plans import modeling as M
 from countwise.plans import releases as RL
 from countwise.plans import reports as R
+from countwise.plans import similar_areas as SA
 from countwise.plans import suite as S
 from countwise.session import work_path
 from countwise.sinks.writers import read_csv, write_csv, write_parquet
@@ -443,6 +444,16 @@ def feed_vintage_totals(spark: SparkSession, root: str) -> DataFrame:
     return RL.vintage_totals(_feed(spark, root))
 
 
+def early_total_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Each data month's final total, estimated one month after it ends from what has arrived."""
+    return RL.early_totals(_feed(spark, root))
+
+
+def comparable_areas(spark: SparkSession, root: str) -> DataFrame:
+    """For every small area, the ten other areas with the most similar mix of categories."""
+    return SA.comparable_areas(load_facts(spark, root))
+
+
 def report_suite_with_publish(spark: SparkSession, root: str) -> DataFrame:
     """Exports every report to a destination and a publish location from one
     scan; returns the rows read back per place and folder."""

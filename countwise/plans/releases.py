@@ -6,7 +6,7 @@ a merge changes, and each data month's total as it stood in every later month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.functions.text import canonical_spelling_udf
@@ -116,14 +116,11 @@ def total_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return result
 
 
-def vintage_totals(feed: DataFrame) -> DataFrame:
-    """(year, month, vintage, keys, total): each data month's total as known at
-    the end of every later calendar month, up to the feed's last.
-
-    Each key adds the difference that its newest submission of a month makes;
-    running sums over months then give every vintage."""
-    vintage = F.trunc(F.to_date("received_at"), "month")
-    monthly = unique_by_key(feed).groupBy(*KEY, vintage.alias("vintage")).agg(
+def _vintage_steps(feed: DataFrame) -> DataFrame:
+    """(year, month, vintage, keys, total, known): what each calendar month's
+    submissions change in each data month. Months are those of UTC."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    monthly = unique_by_key(feed).groupBy(*KEY, F.trunc(day, "month").alias("vintage")).agg(
         F.max_by(F.struct("value"), F.struct("received_at", "submission_id"))["value"].alias("value")
     )
     earlier = Window.partitionBy(*KEY).orderBy("vintage")
@@ -133,15 +130,66 @@ def vintage_totals(feed: DataFrame) -> DataFrame:
         F.sum(F.coalesce("value", F.lit(0)).cast("long") - F.coalesce("before.value", F.lit(0))).alias("total"),
         F.sum(F.col("value").isNotNull().cast("int") - F.coalesce(F.col("before.value").isNotNull(), F.lit(False)).cast("int")).alias("known"),
     )
-    steps = _stored(steps, "vintage-steps")
-    last = steps.agg(F.max("vintage").alias("last")).scalar()
+    return _stored(steps, "vintage-steps")
+
+
+def _running_vintages(steps: DataFrame, last: Column) -> DataFrame:
+    """The steps summed up to every calendar month until ``last``."""
     months = F.explode(F.sequence(F.col("first"), last, F.expr("interval 1 month"))).alias("vintage")
     grid = steps.groupBy("year", "month").agg(F.min("vintage").alias("first")).select("year", "month", months)
     so_far = Window.partitionBy("year", "month").orderBy("vintage")
-    running = grid.join(steps, ["year", "month", "vintage"], "left").select(
+    return grid.join(steps, ["year", "month", "vintage"], "left").select(
         "year", "month", "vintage",
         *[F.sum(F.coalesce(name, F.lit(0))).over(so_far).alias(name) for name in ("keys", "total", "known")],
     )
+
+
+def vintage_totals(feed: DataFrame) -> DataFrame:
+    """(year, month, vintage, keys, total): each data month's total as known at
+    the end of every later calendar month, up to the feed's last.
+
+    Each key adds the difference that its newest submission of a month makes;
+    running sums over months then give every vintage."""
+    steps = _vintage_steps(feed)
+    running = _running_vintages(steps, steps.agg(F.max("vintage").alias("last")).scalar())
     return running.select(
         "year", "month", "vintage", "keys", F.when(F.col("known") > 0, F.col("total")).alias("total")
     ).orderBy("year", "month", "vintage")
+
+
+def early_totals(feed: DataFrame) -> DataFrame:
+    """(year, month, received_total, estimated_total, final_total) per data month,
+    as known and as estimated at the end of the calendar month after it.
+
+    Totals grow as late submissions arrive. How much they grew from each age to
+    the next, over all earlier data months and up to the cut-off only, gives a
+    factor per age; the received total times all factors is the estimate."""
+    steps = _vintage_steps(feed)
+    cut_off = F.add_months(F.make_date("year", "month", F.lit(1)), 1)
+    # The table reaches every month's cut-off, whatever arrives after it.
+    last = steps.agg(F.greatest(F.max("vintage"), F.max(cut_off)).alias("last")).scalar()
+    running = _stored(_running_vintages(steps, last).withColumn("cut_off", cut_off), "vintages")
+    age = F.months_between("vintage", "cut_off").cast("int")
+    of_month = Window.partitionBy("year", "month").orderBy("vintage")
+    growth = (
+        running.select("vintage", age.alias("age"), "total", F.lag("total").over(of_month).alias("before"))
+        .where("age > 0 and before > 0")
+        .groupBy("age", "vintage")
+        .agg(F.sum("total").alias("total"), F.sum("before").alias("before"))
+    )
+    by_age = Window.partitionBy("age").orderBy("vintage")
+    ratio = F.sum("total").over(by_age) / F.sum("before").over(by_age)
+    factors = growth.select("vintage", ratio.alias("ratio")).where("ratio > 0").groupBy("vintage").agg(
+        F.exp(F.sum(F.log("ratio"))).alias("factor")
+    )
+    received = running.where("vintage = cut_off").join(factors, "vintage", "left").select(
+        "year", "month", F.col("total").alias("received_total"),
+        (F.col("total") * F.coalesce("factor", F.lit(1.0))).alias("estimated_total"),
+    )
+    final = steps.groupBy("year", "month").agg(F.sum("total").alias("final_total"))
+    return final.join(received, ["year", "month"], "left").select(
+        "year", "month",
+        F.coalesce("received_total", F.lit(0)).alias("received_total"),
+        F.coalesce("estimated_total", F.lit(0.0)).alias("estimated_total"),
+        "final_total",
+    ).orderBy("year", "month")

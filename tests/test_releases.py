@@ -56,3 +56,54 @@ def test_release_changes_follow_the_feed(spark):
         ("total_crimes_by_borough", None, "North"): (8, 7, "changed"),
         ("total_crimes_by_borough", None, "West"): (None, None, "added"),
     }
+
+
+def _made_up_feed(spark, months=30, late=0.2, after=None):
+    """Submissions for each month from 2018 on; a share arrives months late. ``after`` adds rows from then on."""
+    rows, number = [], 0
+    for at in range(months):
+        year, month = 2018 + at // 12, at % 12 + 1
+        start = dt.datetime(year + month // 12, month % 12 + 1, 1)
+        for area in range(20):
+            delay = 70 + 10 * area if area < 20 * late else 5
+            number += 1
+            rows.append((number, start + dt.timedelta(days=delay), f"a{area}", "N", "T", "B", 10 + area % 3, year, month))
+    if after:
+        rows = [row for row in rows if row[1] < after]
+        rows += [(10_000 + n, after + dt.timedelta(days=n), f"z{n}", "N", "T", "B", 500, 2018, 1 + n) for n in range(9)]
+    return spark.createDataFrame(rows, FEED_SCHEMA)
+
+
+def test_early_estimates_are_closer_than_what_was_received(spark):
+    rows = RL.early_totals(_made_up_feed(spark)).collect()
+    assert len(rows) == 30
+    assert {r.final_total for r in rows} == {sum(10 + area % 3 for area in range(20))}
+    received = sum(abs(r.received_total - r.final_total) for r in rows)
+    assert sum(abs(r.estimated_total - r.final_total) for r in rows) < 0.5 * received
+
+
+def test_later_submissions_never_change_an_estimate(spark):
+    cut_off = dt.datetime(2019, 8, 1)
+    before = RL.early_totals(_made_up_feed(spark)).collect()
+    after = RL.early_totals(_made_up_feed(spark, after=cut_off)).collect()
+    known = [(r.year, r.month, r.received_total, round(r.estimated_total, 9)) for r in before if (r.year, r.month) <= (2019, 6)]
+    assert known == [(r.year, r.month, r.received_total, round(r.estimated_total, 9)) for r in after][: len(known)]
+    assert RL.early_totals(_made_up_feed(spark, months=0)).count() == 0
+
+
+def test_vintages_are_utc_months_in_any_time_zone(spark):
+    edge = dt.datetime(2020, 3, 1, 0, 30, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, edge - dt.timedelta(hours=1), "a", "N", "T", "B", 4, 2020, 1),
+        (2, edge, "a", "N", "T", "B", 6, 2020, 1),
+        (3, edge + dt.timedelta(days=31), "b", "N", "T", "B", 1, 2020, 2),
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    try:
+        for other in ("UTC", "America/Los_Angeles", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            found = [(r.month, str(r.vintage), r["keys"], r.total) for r in RL.vintage_totals(feed).collect()]
+            assert found == [(1, "2020-02-01", 1, 4), (1, "2020-03-01", 1, 6), (1, "2020-04-01", 1, 6), (2, "2020-04-01", 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
