@@ -116,7 +116,8 @@ def file_licenses(files: DataFrame) -> DataFrame:
         .where(F.greatest(*map(dot, parts)) >= F.sqrt(least) * F.lit(MIN_COSINE - 1e-6))
         .withColumn("others", F.array_sort("others"))
     )
-    near = stored(near, "license-near-lines")
+    # Rows that repeat a file or share its path may repeat a line.
+    near = stored(near.distinct(), "license-near-lines")
     near = (
         near.join(stored(_squared_weights(lines, near, total), "license-lengths"), "others", "left")
         .withColumn("length", F.col("inside") + F.coalesce("outside", F.lit(0.0)))

@@ -129,7 +129,8 @@ def mix_sources(
     the document that crosses it is still taken.
 
     Returns the columns of ``docs``, then ``mix_epoch`` (the pass, from 0) and
-    ``mix_position`` (order within a pass). Rows equal in ``doc_id`` and text
+    ``mix_position`` (order within a pass), which
+    replace earlier columns of these names. Rows equal in ``doc_id`` and text
     count as documents of their own but are taken together in a partial pass.
     Empty texts come with whole passes. An empty table gives an empty result.
     """
@@ -147,21 +148,25 @@ def mix_sources(
     weights = stored(source_weights(sources, exponent, budget), "mix-weights")
     cuts = _last_pass_cuts(narrow, weights, seed)
 
-    mixed = docs.withColumn("mix_key", F.xxhash64(F.lit(seed), "doc_id", F.crc32("text"))).join(
-        cuts, docs["source"].eqNullSafe(cuts["cut_source"])
-    )
+    # Columns travel as one, so their names can't clash with others.
+    kept = [c for c in docs.columns if c not in ("mix_epoch", "mix_position")]
+    mixed = docs.select(
+        F.struct(*kept).alias("row"),
+        F.col("source").alias("of_source"),
+        F.xxhash64(F.lit(seed), "doc_id", F.crc32("text")).alias("key"),
+    ).join(cuts, F.col("of_source").eqNullSafe(F.col("cut_source")))
     epochs = F.sequence(F.lit(0), F.ceil("cut_passes").cast("int") - 1)
-    position = _position(_block(F.col("mix_key")), F.col("mix_epoch"), seed)
+    position = _position(_block(F.col("key")), F.col("mix_epoch"), seed)
     whole = F.col("mix_epoch") < F.floor("cut_passes")
     partial = (F.col("mix_position") < F.col("cut_position")) | (
-        (F.col("mix_position") == F.col("cut_position")) & (F.col("mix_key") <= F.col("cut_key"))
+        (F.col("mix_position") == F.col("cut_position")) & (F.col("key") <= F.col("cut_key"))
     )
     return (
         mixed.where(F.col("cut_passes") > 0)
         .withColumn("mix_epoch", F.explode(epochs))
         .withColumn("mix_position", position)
         .where(whole | F.coalesce(partial, F.lit(False)))
-        .select(*[docs[c] for c in docs.columns], "mix_epoch", "mix_position")
+        .select("row.*", "mix_epoch", "mix_position")
     )
 
 

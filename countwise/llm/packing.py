@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from countwise.llm.tokens import packed, text_encoder
 # task sorts all pieces of a frequent length.
 RANK_BUCKETS = 1024
 
-PLAN_SCHEMA = "length int, first_rank long, end_rank long, first_sequence long, offset long"
+PLAN_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, offset long"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -43,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int)
             T.StructField("doc_id", docs.schema["doc_id"].dataType),
             T.StructField("piece", T.IntegerType()),
             T.StructField("start", T.LongType()),
-            T.StructField("length", T.IntegerType()),
+            T.StructField("length", T.LongType()),
             T.StructField("ids", T.BinaryType()),
         ]
     )
@@ -69,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int)
                         part.column(0).take(pa.array(rows, pa.int64())),
                         pa.array(pieces, pa.int32()),
                         pa.array(starts, pa.int64()),
-                        pa.array(lengths, pa.int32()),
+                        pa.array(lengths, pa.int64()),
                         pa.array(ids, pa.binary()),
                     ],
                     names=schema.names,
@@ -158,3 +159,31 @@ def assign_slots(pieces: DataFrame, max_tokens: int) -> DataFrame:
         (F.col("first_sequence") + rank - F.col("first_rank")).alias("sequence_id"),
         F.col("slot_offset").alias("offset"),
     )
+
+
+def sequences(placed: DataFrame) -> DataFrame:
+    """The packed sequences themselves, a row each.
+
+    ``placed`` are pieces with their ``ids`` and the places of ``assign_slots``.
+    Returns ``sequence_id``, ``tokens`` (all ids in order) and ``pieces``: the
+    ``doc_id``, ``piece``, ``start``, ``length`` and ``offset`` of each.
+    """
+    place = ("offset", "doc_id", "piece", "start", "length")
+    grouped = placed.groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(F.struct(*place, "ids")), lambda a, b: (a["offset"] - b["offset"]).cast("int")).alias("all")
+    )
+    parts = grouped.select(
+        "sequence_id", F.transform("all", lambda p: F.struct(*[p[name].alias(name) for name in place])).alias("pieces"), "all.ids"
+    )
+    schema = T.StructType([*parts.schema.fields[:2], T.StructField("tokens", T.ArrayType(T.IntegerType(), False))])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(2)
+            tokens = np.frombuffer(b"".join(ids.flatten().to_pylist()), "<u4").astype(np.int32)
+            sizes = [sum(map(len, row)) // 4 for row in ids.to_pylist()]
+            edges = pa.array(np.cumsum([0, *sizes]), pa.int32())
+            columns = [*batch.columns[:2], pa.ListArray.from_arrays(edges, pa.array(tokens))]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return parts.mapInArrow(joined, schema)

@@ -46,15 +46,15 @@ URL_RULES = (
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
-    return pack(load_table(spark, root, "documents"))
+    pieces = token_pieces(load_table(spark, root, "documents"))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.assign_slots(digests, SEQUENCE_TOKENS)
 
 
-def pack(docs: DataFrame) -> DataFrame:
-    """Tokenise ``docs``, with id 0 after each, and pack them; ids come as a CRC-32."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` as written token pieces, with id 0 after each document."""
     tokenizer = tokenizer_file("byte_bpe_50k.json")
-    pieces = stored(packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0), "pieces")
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.assign_slots(digests, SEQUENCE_TOKENS)
+    return stored(packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0), "pieces")
 
 
 def mix_document_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -199,16 +199,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     so documents that share an id by mistake are still judged by their texts,
     and of fully equal rows one stays.
     """
-    row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # Columns travel as one, so their names can't clash with others.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key)
     groups = near_duplicates(docs.select(row_key.alias("doc_id"), "text"), shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(
-        F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash")
-    )
-    same = docs["doc_id"].eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs["text"]) == F.col("kept_hash"))
-    copies = Window.partitionBy("kept_hash", "kept_id").orderBy("kept_hash", "kept_id")
-    return (
-        docs.join(kept.distinct(), same)
-        .withColumn("kept_copy", F.row_number().over(copies))
-        .where("kept_copy = 1")
-        .select(*[docs[column] for column in docs.columns])
-    )
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    # The join and the window deal rows by the same key, so texts move once.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.join(kept, "key").withColumn("copy", copy).where("copy = 1").select("row.*")

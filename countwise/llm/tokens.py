@@ -10,7 +10,8 @@ several times faster and gives the same ids:
   with any other letter or a control character goes through ``tokenizers``.
 
 A text that holds an added token, such as an end mark, goes through ``tokenizers``
-with either vocabulary, as the mark then has an id of its own.
+with either vocabulary, as the mark then has an id of its own. So does one with a
+very long run of white space, which ``tiktoken`` cannot split.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ _LATIN_WORDS = re.compile(
     rf"{_CONTRACTIONS}|[{_LETTERS}]+|[{_NUMBERS}]|[^\s{_LETTERS}{_NUMBERS}]+"
 )
 _NOT_LATIN = re.compile("[^\t-\r -~\u00a0-\u012f\u0131-\u017f]")
+_LONG_SPACE = re.compile(r"\s{100000}")
 
 # UTF-8 never holds this byte, so it can stand for the end of a word.
 _WORD_END = b"\xff"
@@ -121,6 +123,8 @@ class TextEncoder:
             return b""
         if any(token in text for token in self._added):
             return self._encode_slowly(text)
+        if len(text) >= 100_000 and _LONG_SPACE.search(text):
+            return self._encode_slowly(text)
         return self._encode(text)
 
     def _encode_slowly(self, text: str) -> bytes:
