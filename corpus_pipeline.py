@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import mixing, personal_data, quality, simhash
-from countwise.llm.queries import MAX_REPEATS, pack
+from countwise.llm import mixing, packing, personal_data, quality, simhash
+from countwise.llm.queries import MAX_REPEATS, SEQUENCE_TOKENS, token_pieces
 from countwise.llm.tables import stored
 from countwise.tables import load_table
 
@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences of 2048 tokens."""
-    return pack(docs)
+    """The documents as sequences of at most 2048 token ids, with the pieces in each."""
+    return packing.sequences(packing.assign_slots(token_pieces(docs), SEQUENCE_TOKENS))
 
 
 STAGES = [
