@@ -129,8 +129,8 @@ def mix_sources(
     the document that crosses it is still taken.
 
     Returns the columns of ``docs``, then ``mix_epoch`` (the pass, from 0) and
-    ``mix_position`` (order within a pass), which
-    replace earlier columns of these names. Rows equal in ``doc_id`` and text
+    ``mix_position`` (order within a pass), which replace earlier columns of
+    these names. Rows equal in ``doc_id`` and text
     count as documents of their own but are taken together in a partial pass.
     Empty texts come with whole passes. An empty table gives an empty result.
     """
