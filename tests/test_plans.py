@@ -68,11 +68,13 @@ def test_numbering_lines_does_not_move_their_text(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", blocks)
 
 
-def test_file_summary_sorts_no_line_text(spark, root):
+def test_file_summary_sorts_headers_only(spark, root):
     plan = final_plan(jobs.ingest_file_summary(spark, root))
-    below = plan[plan.index("partial_"):]
-    assert re.search(r"Project \[file_name#\d+, CASE WHEN \(line_no", below)
-    assert not re.search(r"partial_[a-z]+\(CASE WHEN [^)]*line#", plan)
+    sorting = [line for line in plan.splitlines() if "SortAggregate(" in line]
+    assert not any("count(" in line for line in sorting)
+    assert any("HashAggregate(" in line and "partial_count(" in line for line in plan.splitlines())
+    # Header text comes from a scan of first lines alone.
+    assert "EqualTo(line_no,1)" in plan
 
 
 @pytest.mark.parametrize("name", ["feed_corrections", "feed_revision_impact"])
