@@ -58,15 +58,21 @@ def clean_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
         "fact-keys",
     )
     clean = contents.where("not values_differ and not districts_differ").select(*FACT_COLUMNS)
+    return _stored(clean, "clean-facts"), _stored(_set_aside(facts, contents), "facts-set-aside")
+
+
+def _set_aside(facts: DataFrame, contents: DataFrame) -> DataFrame:
+    """The fact columns and ``reason`` of every row left out, from one read of ``facts``."""
     reason = F.when(F.col("values_differ"), "values differ").otherwise("districts differ")
     disputed = contents.where("values_differ or districts_differ").select(
-        *[F.col(name).alias(f"of_{name}") for name in KEY], reason.alias("reason")
+        *[F.col(name).alias(f"of_{name}") for name in KEY], reason.alias("disputed")
     )
     same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in KEY]
-    aside = facts.where(in_year).join(disputed, same).select(*FACT_COLUMNS, "reason").union(
-        facts.where(~F.coalesce(in_year, F.lit(False))).select(*FACT_COLUMNS, F.lit("month out of range"))
-    )
-    return _stored(clean, "clean-facts"), _stored(aside, "facts-set-aside")
+    # Disputed keys only have months of the year, so no row has both reasons.
+    reason = F.when(F.col("month").between(1, 12), F.col("disputed")).otherwise("month out of range")
+    return facts.join(disputed, same, "left").withColumn("reason", reason).where(
+        "reason is not null"
+    ).select(*FACT_COLUMNS, "reason")
 
 
 def merged_facts(facts: DataFrame, feed: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def merged_facts(facts: DataFrame, feed: DataFrame) -> DataFrame:
     version = F.max_by(F.struct("borough", "value"), F.struct("received_at", "submission_id"))
     current = _stored(unique_by_key(feed).groupBy(*KEY).agg(version.alias("now")), "feed-versions")
     kept = facts.join(current, KEY, "left_anti").select(*FACT_COLUMNS, F.lit("kept").alias("origin"))
-    known = facts.select(*KEY).distinct().withColumn("known", F.lit(True))
+    known = facts.join(current, KEY, "left_semi").select(*KEY).distinct().withColumn("known", F.lit(True))
     origin = F.when(F.col("known"), "replaced").otherwise("added").alias("origin")
     updated = current.join(known, KEY, "left").select(*KEY, "now.borough", "now.value", origin)
     return kept.unionByName(updated)

@@ -8,8 +8,9 @@ import re
 import pytest
 
 from countwise import jobs
+from countwise.plans import releases
 from countwise.plans.suite import landed_aggregate
-from countwise.tables import load_table
+from countwise.tables import load_facts, load_table
 
 
 def final_plan(df) -> str:
@@ -87,3 +88,18 @@ def test_feed_audits_exchange_submissions_once(spark, root, name):
 def test_late_submissions_are_filtered_before_repeats_are_removed(spark, root):
     plan = final_plan(jobs.feed_late_submissions(spark, root))
     assert plan.rindex("Filter") > plan.rindex("Exchange hashpartitioning(submission_id")
+
+
+def test_rows_set_aside_come_from_one_read_of_the_facts(spark, root):
+    facts = load_facts(spark, root)
+    flags = "lsoa_code, major_category, minor_category, year, month, value > 9 as values_differ, false as districts_differ"
+    contents = facts.selectExpr(*flags.split(", ")).where("month = 1").distinct()
+    plan = final_plan(releases._set_aside(facts, contents))
+    assert plan.count("FileScan") == 2  # the facts and the keys
+
+
+def test_merging_a_feed_lists_only_its_own_keys(spark, root):
+    plan = final_plan(releases.merged_facts(load_facts(spark, root), load_table(spark, root, "incident_feed")))
+    # The distinct keys are those left by the semi-join with the feed.
+    distinct = plan[plan.rindex("HashAggregate(") :]
+    assert "LeftSemi" in distinct
