@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countwise.operators.sampling import priority_sample
 from countwise.plans import analytics as A
 from countwise.plans import modeling as M
+from countwise.plans import monthly_series as MS
 from countwise.plans import releases as RL
 from countwise.plans import reports as R
 from countwise.plans import similar_areas as SA
@@ -454,6 +456,26 @@ def comparable_areas(spark: SparkSession, root: str) -> DataFrame:
     return SA.comparable_areas(load_facts(spark, root))
 
 
+def district_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Each district's history as periods of steady incident level, to find lasting shifts."""
+    return MS.district_level_shifts(load_facts(spark, root))
+
+
+def seasonally_adjusted_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's monthly totals with the season taken out, beside their trend."""
+    return MS.seasonally_adjusted_totals(load_facts(spark, root))
+
+
+def consistent_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts by district, category and overall that add up, with last year's actual totals."""
+    return MS.consistent_forecasts(load_facts(spark, root))
+
+
+def weighted_fact_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A thousand fact rows that estimate any total without bias."""
+    return priority_sample(load_facts(spark, root), FACT_COLUMNS, "value")
+
+
 def report_suite_with_publish(spark: SparkSession, root: str) -> DataFrame:
     """Exports every report to a destination and a publish location from one
     scan; returns the rows read back per place and folder."""

@@ -42,7 +42,7 @@ def seasonal_fit(t: np.ndarray, totals: np.ndarray) -> tuple[float, float, np.nd
     return slope, base, np.where(np.isnan(levels), base, levels)
 
 
-def _is_seasonal(t: np.ndarray, totals: np.ndarray) -> bool:
+def is_seasonal(t: np.ndarray, totals: np.ndarray) -> bool:
     """Whether trend and season foretell the last twelve months clearly better than a median."""
     last = t > t.max() - 12
     if (~last).sum() < 24:
@@ -73,7 +73,7 @@ def borough_monthly_forecast(facts: DataFrame, horizon: int = HORIZON) -> DataFr
         t = (history["year"] * 12 + history["month"] - 1).to_numpy(np.int64)
         totals = history["total"].to_numpy(np.float64)
         slope, base, levels = 0.0, float(np.median(totals)), np.full(12, np.median(totals))
-        if _is_seasonal(t, totals):
+        if is_seasonal(t, totals):
             slope, base, levels = seasonal_fit(t, totals)
         ahead = np.arange(1, horizon + 1)
         future = t.max() + ahead
