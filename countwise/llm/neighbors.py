@@ -1,10 +1,13 @@
 """Approximate nearest neighbours over several shifted Hilbert orderings.
 
 Vectors are projected to a few dimensions and ordered along a Hilbert curve, so
-that vectors close in space tend to be close in the order. Several projections,
+that vectors close in space tend to be close in the order. Many projections,
 each with a shift of its own, make up for pairs that one curve tears apart. A
-query looks through a window of every ordering, cut into blocks of rows; what
-the windows find is merged and ranked by the exact inner product.
+query looks through a narrow window of every ordering; what the windows find is
+merged and ranked by the exact inner product.
+
+How wide the windows must be depends on the data. It is measured: the exact
+neighbours of a few hundred queries show which width finds enough of them.
 
 Vectors are searched in bands of similar length, each with orderings of its own,
 so that a few long vectors do not crowd the others into a corner of the curve.
@@ -12,22 +15,26 @@ so that a few long vectors do not crowd the others into a corner of the curve.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.llm.tables import stored
 
-CURVES = 4
+CURVES = 16
 CURVE_DIMENSIONS = 6
 CURVE_BITS = 10
-# Vectors in a block, and blocks whose queries are answered together.
-BLOCK_ROWS = 4096
-QUERY_BLOCKS = 16
-# Share of each ordering that a query's window covers. Vectors without clusters
-# need this much for a recall above 0.9; clustered ones do with far less.
-WINDOW_SHARE = 0.35
+# Consecutive vectors of an ordering that one task compares with the queries near them.
+TILE_ROWS = 8192
+# Queries compared at once; they share the window that covers all of theirs.
+QUERY_ROWS = 32
+# Queries whose exact neighbours show how wide the windows must be, and the share to be found.
+SAMPLE_QUERIES = 256
+SAMPLE_RECALL = 0.95
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -89,34 +96,43 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & ~bad & F.exists(vector, lambda x: x != 0)
 
 
-def _blocks(points: DataFrame) -> DataFrame:
-    """``curve, point, block``: each curve's order cut into blocks of ``BLOCK_ROWS``."""
-    ordered = stored(
-        points.select("point", F.posexplode("keys").alias("curve", "key"))
+def _places(points: DataFrame) -> DataFrame:
+    """``curve, point, place``: how many stored vectors come before each point on each curve."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            stored_vectors = ~batch["is_query"].to_numpy(zero_copy_only=False)
+            after = before + np.cumsum(stored_vectors)
+            columns = [batch["curve"], batch["point"], batch["is_query"]]
+            columns += [pa.array(np.full(len(after), part)), pa.array(after - stored_vectors)]
+            yield pa.RecordBatch.from_arrays(columns, names=["curve", "point", "is_query", "part", "at"])
+            before = int(after[-1]) if len(after) else before
+
+    ordered = (
+        points.select("point", "is_query", F.posexplode("keys").alias("curve", "key"))
         .repartitionByRange("curve", "key", "point")
         .sortWithinPartitions("curve", "key", "point")
-        .select("curve", "point", F.monotonically_increasing_id().alias("at")),
-        "curve-order",
+        .select("curve", "point", "is_query")
+        .mapInArrow(count, "curve int, point long, is_query boolean, part long, at long")
     )
-    # The id counts rows within each partition, and partitions follow the order.
-    part = F.shiftright("at", 33)
-    parts = ordered.groupBy("curve", part.alias("part")).agg(
-        F.count("*").alias("rows"), F.min("at").alias("first")
+    ordered = stored(ordered, "curve-order")
+    # Partitions follow the order, so each begins where those before it end.
+    parts = ordered.groupBy("curve", "part").agg(
+        F.count_if(~F.col("is_query")).alias("rows"), F.min("at").alias("first")
     )
     so_far = F.sum("rows").over(Window.partitionBy("curve").orderBy("part"))
-    bases = parts.select(
-        F.col("curve").alias("of_curve"), "part", (so_far - F.col("rows") - F.col("first")).alias("base")
+    bases = parts.select("curve", "part", (so_far - F.col("rows") - F.col("first")).alias("base"))
+    return ordered.join(bases, ["curve", "part"]).select(
+        "curve", "point", (F.col("at") + F.col("base")).alias("place")
     )
-    block = F.floor((F.col("at") + F.col("base")) / BLOCK_ROWS).cast("int")
-    same = (F.col("curve") == F.col("of_curve")) & (part == F.col("part"))
-    return ordered.join(bases, same).select("curve", "point", block.alias("block"))
 
 
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
     k: int = 20,
-    window_share: float = WINDOW_SHARE,
+    recall: float = SAMPLE_RECALL,
     seed: int = 0,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each query.
@@ -124,9 +140,10 @@ def nearest_vectors(
     ``vectors`` needs ``vec_id`` and ``embedding``; ``is_query`` selects the
     queries among its rows. Nearest is the largest inner product, in double
     precision; ties go to the smaller ``vec_id``. All other vectors with as many
-    components are candidates. Vectors that are null, zero or hold a null or
-    non-finite component take no part. Repeated
-    rows count once. Of equal vectors, only the ``k + 1`` smallest ids can ever
+    components as the query are candidates. Vectors that are null, zero or hold a
+    null or non-finite component take no part. Repeated rows count once. Windows
+    are as wide as a sample of queries needs to find a share ``recall`` of its
+    neighbours. Of equal vectors, only the ``k + 1`` smallest ids can ever
     be among the nearest, so one point stands for all of them.
     """
     valid = vectors.where(_usable(F.col("embedding"))).select(
@@ -157,9 +174,9 @@ def nearest_vectors(
         keys = _curve_keys(row["size"], row.norm, seed)
         numbered = stored(sides.withColumn("point", F.monotonically_increasing_id()), "points")
         points = stored(numbered.withColumn("keys", keys("embedding", "is_query")), "points")
-        # Queries can outnumber the vectors of a small band, so all of it is searched.
-        share = window_share if row.rows > 3 * BLOCK_ROWS else 1.0
-        near = stored(_search_blocks(points, _blocks(points), row["size"], k, share), "found")
+        places = stored(_places(points), "places")
+        width = _window_width(points, places, row.rows, k, recall)
+        near = stored(_search_windows(points, places, row.rows, width, k), "found")
         queries = asked.join(points.where("is_query").select("embedding", "point"), "embedding")
         found = found.union(queries.join(near, "point").select("query_id", "vec_id", "score"))
 
@@ -174,48 +191,111 @@ def nearest_vectors(
     )
 
 
-def _search_blocks(
-    points: DataFrame, blocks: DataFrame, dimensions: int, k: int, window_share: float
-) -> DataFrame:
-    """``point, vec_id, score``: the nearest of each query point in each block of its windows.
+def _matrix(column: pa.Array) -> np.ndarray:
+    values = column.flatten().to_numpy().astype(np.float64)
+    return values.reshape(len(column), len(values) // max(1, len(column)))
 
-    A task compares one block of vectors with the queries of ``QUERY_BLOCKS``
-    neighbouring blocks, so its size is bound whatever the table's.
+
+def _window_width(points: DataFrame, places: DataFrame, total: int, k: int, recall: float) -> int:
+    """Stored vectors that a window must hold to find a share ``recall`` of the neighbours.
+
+    Compares at most ``SAMPLE_QUERIES`` queries with all vectors. A window always
+    holds enough vectors for ``k`` neighbours.
     """
-    last = blocks.agg(F.max("block")).first()[0]
-    reach = max(1, int(np.ceil((window_share * (last + 1) - 1) / 2)))
-    placed = points.select("point", "embedding", "ids", "is_query").join(blocks, "point")
-    # A window that would pass an end is moved inwards and keeps its size.
-    start = F.greatest(F.lit(0), F.least(F.col("block") - reach, F.lit(last - 2 * reach)))
+    sample = points.where("is_query").orderBy(F.xxhash64("embedding"), "point").limit(SAMPLE_QUERIES)
+    asks = sample.select("point", "embedding").toArrow().combine_chunks()
+    names = asks["point"].to_numpy()
+    queries = _matrix(asks["embedding"].combine_chunks()) if len(names) else np.empty((0, 0))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch) or not len(names):
+                continue
+            members = _matrix(batch["embedding"])
+            scores = queries @ members.T
+            kept = min(k + 1, len(members))
+            best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
+            others = (members[best] != queries[:, None]).any(axis=2)
+            columns = [
+                np.repeat(names, kept)[others.ravel()],
+                batch["point"].to_numpy()[best[others]],
+                np.take_along_axis(scores, best, axis=1)[others],
+            ]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["query", "near", "score"])
+
+    compared = points.where("not is_query").select("point", "embedding")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "near"))
+    pairs = compared.mapInArrow(nearest, "query long, near long, score double").withColumn("rank", rank)
+    # At most k rows for each query of the sample.
+    pairs = F.broadcast(stored(pairs.where(F.col("rank") <= k).select("query", "near"), "sample-pairs"))
+    asked = places.join(pairs.select(F.col("query").alias("point")).distinct(), "point").select(
+        "curve", F.col("point").alias("query"), F.col("place").alias("from")
+    )
+    found = places.join(pairs, F.col("point") == F.col("near")).join(asked, ["curve", "query"])
+    ahead = F.col("place") - F.col("from")
+    # Windows end at the ends of the order and are moved inwards there.
+    needed = F.when(ahead >= 0, F.least(2 * ahead + 2, F.col("place") + 1)).otherwise(
+        F.least(2 - 2 * ahead, total - F.col("place"))
+    )
+    widths = found.groupBy("query", "near").agg(F.min(needed).alias("width"))
+    width = widths.agg(F.percentile("width", F.lit(recall))).first()[0]
+    return min(total, max(int(np.ceil(width or 0)), 2 * (k + 1)))
+
+
+def _search_windows(points: DataFrame, places: DataFrame, total: int, width: int, k: int) -> DataFrame:
+    """``point, vec_id, score``: the nearest of each query point in its window of each curve.
+
+    A task compares one tile of an ordering with the queries of another, so its
+    size is bound whatever the table's and the windows'.
+    """
+    placed = points.select("point", "embedding", "ids", "is_query").join(places, "point")
+    place, half = F.col("place"), width // 2
+
+    def tile(at: Column) -> Column:
+        return F.floor(at / TILE_ROWS).cast("int")
+
+    # Queries can outnumber the vectors of a small band; then each tile's are split.
+    splits = 1 + points.where("is_query").count() // max(total, TILE_ROWS)
+    start = F.greatest(F.lit(0), F.least(place - half, F.lit(total - width)))
     asking = placed.where("is_query").select(
         "*",
-        F.floor(F.col("block") / QUERY_BLOCKS).cast("int").alias("queries"),
-        F.explode(F.sequence(start, F.least(start + 2 * reach, F.lit(last)))).alias("searched"),
-    )
-    low = F.greatest(F.lit(0), F.col("block") - 2 * reach)
-    high = F.least(F.lit(last), F.col("block") + 2 * reach)
-    groups = F.sequence(
-        F.floor(low / QUERY_BLOCKS).cast("int"), F.floor(high / QUERY_BLOCKS).cast("int")
+        start.alias("start"),
+        F.pmod("point", F.lit(splits)).alias("split"),
+        tile(place).alias("queries"),
+        F.explode(F.sequence(tile(start), tile(start + width - 1))).alias("searched"),
     )
+    first = F.when(place < width, 0).otherwise(place - (width - half))
+    last = F.when(place >= total - width, total).otherwise(place + half)
     answering = placed.where("not is_query").select(
-        "*", F.explode(groups).alias("queries"), F.col("block").alias("searched")
+        "*",
+        F.lit(0).cast("long").alias("start"),
+        tile(place).alias("searched"),
+        F.explode(F.sequence(tile(first), tile(last))).alias("queries"),
     )
+    answering = answering.withColumn("split", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(splits - 1))))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        asks = table["is_query"].to_numpy()
-        vectors = table["embedding"].combine_chunks().flatten().to_numpy()
-        vectors = vectors.astype(np.float64).reshape(-1, dimensions)
-        ids = table["ids"].filter(pa.array(~asks)).to_pylist()
-        names, queries = table["point"].to_numpy()[asks], vectors[asks]
-        members, rows = vectors[~asks], []
-        for at in range(0, len(queries) if len(members) else 0, 256):
-            scores = queries[at : at + 256] @ members.T
-            least = np.partition(scores, -min(k + 1, len(members)), axis=1)[:, -min(k + 1, len(members))]
-            for name, row, bound in zip(names[at : at + 256].tolist(), scores, least):
-                near = np.flatnonzero(row >= bound)
-                found = sorted((-row[i], vec_id) for i in near.tolist() for vec_id in ids[i])
-                rows += [(name, vec_id, -score) for score, vec_id in found[: k + 1]]
+        is_query = table["is_query"].to_numpy()
+        asks = table.filter(pa.array(is_query)).sort_by("start").combine_chunks()
+        tiles = table.filter(pa.array(~is_query)).sort_by("place").combine_chunks()
+        rows = []
+        if len(asks) and len(tiles):
+            queries, members = (_matrix(t["embedding"].combine_chunks()) for t in (asks, tiles))
+            names, starts = asks["point"].to_pylist(), asks["start"].to_numpy()
+            at, ids = tiles["place"].to_numpy(), tiles["ids"].to_pylist()
+            for begin in range(0, len(names), QUERY_ROWS):
+                some = slice(begin, begin + QUERY_ROWS)
+                low, high = np.searchsorted(at, [starts[some][0], starts[some][-1] + width])
+                kept = min(k + 1, high - low)
+                if not kept:
+                    continue
+                scores = queries[some] @ members[low:high].T
+                least = np.partition(scores, -kept, axis=1)[:, -kept]
+                for name, row, bound in zip(names[some], scores, least):
+                    near = np.flatnonzero(row >= bound)
+                    found = sorted((-row[i], vec_id) for i in near.tolist() for vec_id in ids[low + i])
+                    rows += [(name, vec_id, -score) for score, vec_id in found[: k + 1]]
         columns = list(zip(*rows)) or [(), (), ()]
         types = (pa.int64(), pa.int64(), pa.float64())
         arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
@@ -223,6 +303,6 @@ def _search_blocks(
 
     return (
         asking.unionByName(answering)
-        .groupBy("curve", "queries", "searched")
+        .groupBy("curve", "queries", "searched", "split")
         .applyInArrow(compare, "point long, vec_id long, score double")
     )
