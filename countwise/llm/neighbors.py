@@ -34,7 +34,7 @@ TILE_ROWS = 8192
 QUERY_ROWS = 32
 # Queries whose exact neighbours show how wide the windows must be, and the share to be found.
 SAMPLE_QUERIES = 256
-SAMPLE_RECALL = 0.95
+SAMPLE_RECALL = 0.93
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
