@@ -237,19 +237,23 @@ class CurrentTablesMerge:
     ``latest`` is partitioned by data month and only the months holding
     changed keys are rewritten. The derived tables are small (one row per
     group): the new versions are added to their sums and the replaced ones
-    taken off, so unchanged keys are not read again for them."""
+    taken off, so unchanged keys are not read again for them.
 
-    def __init__(self, root: str):
-        self.root = root
+    A micro-batch's own session has no adaptive execution, so there every task
+    would write a file into every month. The changed keys are therefore
+    written first, and merged in ``spark``, the session that started the stream."""
+
+    def __init__(self, root: str, spark: SparkSession):
+        self.root, self.spark = root, spark
 
     def __call__(self, changed_state: DataFrame, epoch: int) -> None:
-        spark = changed_state.sparkSession
+        spark = self.spark
         done = has_partitioned_epoch(spark, self.root, "latest", epoch) and all(
             has_epoch(spark, self.root, name, epoch) for name in DERIVED
         )
         if done:
             return
-        changed = _flatten_state(changed_state).persist()
+        changed = spark.read.parquet(write_snapshot(_flatten_state(changed_state), self.root, "changes", epoch))
         keys = changed.select(*KEY)
         # One row per data month with changes: bounded by the months in the data.
         touched = sorted((r.year, r.month) for r in changed.select("year", "month").distinct().collect())
@@ -264,7 +268,6 @@ class CurrentTablesMerge:
             sums = parts.groupBy(*groups).agg(*[F.sum(column).alias(column) for column in SUMS])
             write_snapshot(sums.where(F.col("keys") > 0), self.root, name, epoch)
         replaced.unpersist()
-        changed.unpersist()
 
 
 def start_current_tables(
@@ -275,7 +278,7 @@ def start_current_tables(
     state = _key_state(unique_submissions(stream))
     writer = (
         state.writeStream.outputMode("update")
-        .foreachBatch(CurrentTablesMerge(root))
+        .foreachBatch(CurrentTablesMerge(root, stream.sparkSession))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

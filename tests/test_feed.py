@@ -95,6 +95,19 @@ def test_totals_follow_withdrawn_values_and_changed_districts(spark, scratch):
     }
 
 
+def _files_of_a_micro_batch(spark, scratch, table):
+    """Data files of ``table`` after one micro-batch of submissions from 40 districts in one month."""
+    rows = [(i, ts(i % 9), f"a{i}", f"d{i % 40}", f"m{i % 40}", "Bike", i, 2019, 12) for i in range(400)]
+    tables = _run(spark, scratch, [feed_frame(spark, rows).coalesce(1)], lambda s, t, c: [FD.start_current_tables(s, t, c)])
+    assert FD.read_current_table(spark, tables, "latest").count() == 400
+    return [f for folder, _, files in os.walk(os.path.join(tables, table)) if "_manifest" not in folder
+            for f in files if f.startswith("part-")]
+
+
+def test_a_micro_batch_writes_few_files_per_month(spark, scratch):
+    assert len(_files_of_a_micro_batch(spark, scratch, "latest")) == 1
+
+
 def test_a_micro_batch_lists_only_the_epoch_before(spark, scratch, monkeypatch):
     for epoch in range(3):
         SN.write_snapshot(spark.range(epoch), scratch, "t", epoch)
