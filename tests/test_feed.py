@@ -112,6 +112,10 @@ def test_a_micro_batch_writes_monthly_totals_as_one_file(spark, scratch):
     assert len(_files_of_a_micro_batch(spark, scratch, "monthly_totals")) == 1
 
 
+def test_a_micro_batch_writes_district_totals_as_one_file(spark, scratch):
+    assert len(_files_of_a_micro_batch(spark, scratch, "borough_year")) == 1
+
+
 def test_a_micro_batch_lists_only_the_epoch_before(spark, scratch, monkeypatch):
     for epoch in range(3):
         SN.write_snapshot(spark.range(epoch), scratch, "t", epoch)
