@@ -41,9 +41,6 @@ HIDDEN = 16
 # Words between updates, and lanes of text read side by side at most.
 STEPS, LANES = 16, 256
 ROUNDS = 4
-# The network learns from one in so many stretches of this many words of every
-# training document, and from one stretch at least. Counts cover all words.
-STRETCH_SHARE, STRETCH_WORDS = 8, 64
 # Words that a training task learns from at once, and its least updates in a round.
 TASK_WORDS, UPDATES = 400_000, 100
 LEARNING_RATE = 0.01
@@ -390,27 +387,21 @@ class Trainer:
 
 
 def stretches(words: np.ndarray) -> np.ndarray:
-    """What is learnt from a document: rows of the word before, the word, and whether a stretch begins."""
-    place = np.arange(len(words))
-    stretch, within = np.divmod(place, STRETCH_WORDS)
-    count = stretch[-1] + 1
-    # Short documents differ in which stretch they give.
-    taken = stretch % STRETCH_SHARE == zlib.crc32(words) % min(STRETCH_SHARE, count)
-    return np.stack([np.append(0, words[:-1]), words, within == 0])[:, taken]
+    """What is learnt from a document, all of it: rows of the word before, the word, and whether a text begins."""
+    return np.stack([np.append(0, words[:-1]), words, np.arange(len(words)) == 0])
 
 
 def train(encoded: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> Weights:
     """Fit the network to all rows of ``encoded``, as ``encode_documents`` gives them.
 
-    Each round takes another part of the rows, and of each its ``stretches``;
-    a small table is read several times, until a task has made ``UPDATES``
-    updates. A round's weights are the tasks' mean, weighted by
-    the words that each has read.
+    Each round takes another part of the rows, with all their words; a small
+    table is read several times, until a task has made ``UPDATES`` updates. A
+    round's weights are the tasks' mean, weighted by the words that each has read.
     """
     weights = first_weights(vocabulary, seed)
     shapes = {name: value.shape for name, value in weights.items()}
     size = sum(value.size for value in weights.values())
-    tasks = max(1, round(vocabulary.tokens / STRETCH_SHARE / ROUNDS / TASK_WORDS))
+    tasks = max(1, round(vocabulary.tokens / ROUNDS / TASK_WORDS))
     turn = F.pmod(F.xxhash64("words"), F.lit(ROUNDS))
     for now in range(ROUNDS):
         shared = encoded.sparkSession.sparkContext.broadcast((weights, vocabulary.edges))

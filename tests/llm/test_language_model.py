@@ -111,11 +111,10 @@ def test_every_document_gives_a_stretch_with_the_words_before():
     for size in (1, 64, 65, 700, 5000):
         words = np.append(np.random.default_rng(size).integers(1, 40, size - 1), 0)
         before, word, begins = language_model.stretches(words)
-        assert len(word) and begins[0] == 1
-        share = len(word) / size
-        assert share == 1 if size <= 64 else share < 0.6
-        starts = np.flatnonzero(begins)
-        assert (np.delete(before, starts) == np.delete(np.append(0, word[:-1]), starts)).all()
+        # Every word is learnt, and the state is carried on to the end of the text.
+        assert (word == words).all()
+        assert np.flatnonzero(begins).tolist() == [0]
+        assert (before == np.append(0, words[:-1])).all()
 
 
 def test_a_document_scores_the_same_alone_and_among_others():
