@@ -18,9 +18,13 @@ from countwise.functions.text import canonical_spelling_udf
 
 
 def repeated_rows(df: DataFrame, columns: Sequence[str], copies: str = "copies") -> DataFrame:
-    """Distinct full rows occurring more than once, with their number of copies."""
+    """Distinct full rows occurring more than once, with their number of copies.
+
+    Rows are dealt out before they are grouped: few repeat, so a scanning task
+    would else hold nearly all rows of its compressed files in memory."""
     return (
-        df.groupBy(*columns)
+        df.repartition(*columns)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias(copies))
         .where(F.col(copies) > 1)
     )
