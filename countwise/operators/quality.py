@@ -32,8 +32,11 @@ def repeated_rows(df: DataFrame, columns: Sequence[str], copies: str = "copies")
 
 def conflicting_keys(df: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Keys whose rows carry more than one distinct value (null counts as a
-    value): rows, values, and the smallest and largest non-null value."""
-    pairs = df.groupBy(*key, value).agg(F.count(F.lit(1)).alias("n"))
+    value): rows, values, and the smallest and largest non-null value.
+
+    Rows are dealt out by key first, as in :func:`repeated_rows`; both
+    groupings then need no further exchange."""
+    pairs = df.repartition(*key).groupBy(*key, value).agg(F.count(F.lit(1)).alias("n"))
     return (
         pairs.groupBy(*key)
         .agg(
