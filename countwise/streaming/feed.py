@@ -7,13 +7,11 @@ latest ``received_at``, the larger ``submission_id`` breaking ties.
 
 Streaming design
 ----------------
-* ``dropDuplicates("submission_id")`` keeps the ids seen so far in Spark's
-  state store, so a re-delivery is dropped however late it arrives.
-* A streaming aggregation per natural key (update mode) keeps each key's
-  version count and current version in state and emits, per micro-batch,
-  only the keys that changed, with their cumulative values.
-* ``foreachBatch`` merges those keys into the ``latest`` table, rewriting
-  only the data months that hold changed keys, and adds the difference to
+* The ``latest`` table is the stream's only memory: beside each key's current
+  version it keeps the versions before, so a re-delivery counts once
+  however late it arrives. Nothing is held in Spark's state store.
+* ``foreachBatch`` merges the submissions received into ``latest``, rewriting
+  only the data months they belong to, and adds the difference to
   the derived tables (``monthly_totals``, ``borough_year``). Tables are epoch-versioned snapshots (see
   :mod:`countwise.streaming.snapshots`), so a replayed batch changes nothing,
   and the checkpoint restarts the stream where it stopped.
@@ -25,7 +23,7 @@ Streaming design
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +56,8 @@ LATEST_SCHEMA = T.StructType(
     + [FEED_SCHEMA["borough"], FEED_SCHEMA["value"], FEED_SCHEMA["submission_id"],
        FEED_SCHEMA["received_at"], T.StructField("versions", T.LongType())]
 )
+# ``latest`` stores every submission once; readers get the current ones.
+STORED_SCHEMA = T.StructType([*LATEST_SCHEMA, T.StructField("is_current", T.BooleanType())])
 DAILY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("submissions", T.LongType()),
     T.StructField("keys", T.LongType()), T.StructField("value_sum", T.LongType()),
@@ -230,44 +230,58 @@ def _parts(versions: DataFrame, groups: list[str], sign: int) -> DataFrame:
     )
 
 
+def _merge_versions(previous: DataFrame, received: DataFrame) -> DataFrame:
+    """Stored rows of ``latest`` after submissions were received, repeats among them or not."""
+    columns = FEED_SCHEMA.fieldNames()
+    submissions = previous.select(*columns).unionByName(received.select(*columns))
+    by_arrival = Window.partitionBy(*KEY).orderBy("received_at", "submission_id")
+    following = F.lead(F.struct("submission_id")).over(by_arrival)
+    numbered = submissions.select(
+        "*", F.dense_rank().over(by_arrival).cast("long").alias("versions"), following.alias("following")
+    )
+    is_current = F.col("following").isNull()
+    is_repeated = ~is_current & F.col("following.submission_id").eqNullSafe(F.col("submission_id"))
+    return numbered.where(~is_repeated).withColumn("is_current", is_current).select(*STORED_SCHEMA.fieldNames())
+
+
 class CurrentTablesMerge:
-    """foreachBatch handler: merges changed keys into ``latest`` and carries
-    the change into the derived tables under ``root``.
+    """foreachBatch handler: merges the submissions received into ``latest`` and
+    carries the change into the derived tables under ``root``.
 
-    ``latest`` is partitioned by data month and only the months holding
-    changed keys are rewritten. The derived tables are small (one row per
-    group): the new versions are added to their sums and the replaced ones
-    taken off, so unchanged keys are not read again for them.
+    ``latest`` is partitioned by data month and only the months of the
+    submissions are rewritten. The derived tables are small (one row per
+    group): those months' new versions are added to their sums and the former
+    ones taken off, so other months are not read again for them.
 
     A micro-batch's own session has no adaptive execution, so there every task
-    would write a file into every month. The changed keys are therefore
+    would write a file into every month. The submissions are therefore
     written first, and merged in ``spark``, the session that started the stream."""
 
     def __init__(self, root: str, spark: SparkSession):
         self.root, self.spark = root, spark
 
-    def __call__(self, changed_state: DataFrame, epoch: int) -> None:
+    def __call__(self, submissions: DataFrame, epoch: int) -> None:
         spark = self.spark
         done = has_partitioned_epoch(spark, self.root, "latest", epoch) and all(
             has_epoch(spark, self.root, name, epoch) for name in DERIVED
         )
         if done:
             return
-        changed = spark.read.parquet(write_snapshot(_flatten_state(changed_state), self.root, "changes", epoch))
-        keys = changed.select(*KEY)
-        # One row per data month with changes: bounded by the months in the data.
-        touched = sorted((r.year, r.month) for r in changed.select("year", "month").distinct().collect())
+        received = spark.read.parquet(write_snapshot(submissions, self.root, "received", epoch))
+        # One row per data month received: bounded by the months in the data.
+        touched = sorted((r.year, r.month) for r in received.select("year", "month").distinct().collect())
         manifest = read_manifest(spark, self.root, "latest", before=epoch)
-        previous = read_partitions(spark, manifest, LATEST_SCHEMA, set(touched))
-        merged = previous.join(keys, KEY, "left_anti").unionByName(changed)
-        write_partitions(merged, self.root, "latest", epoch, manifest, touched)
-        replaced = previous.join(keys, KEY, "left_semi").persist()
+        previous = read_partitions(spark, manifest, STORED_SCHEMA, set(touched))
+        merged = _merge_versions(previous, received)
+        written = write_partitions(merged, self.root, "latest", epoch, manifest, touched)
+        current = read_partitions(spark, written, STORED_SCHEMA, set(touched))
         for name, (groups, _) in DERIVED.items():
             before = read_latest(spark, self.root, name, _sums_schema(groups), before=epoch)
-            parts = before.unionByName(_parts(changed, groups, 1)).unionByName(_parts(replaced, groups, -1))
+            parts = before.unionByName(_parts(current.where("is_current"), groups, 1)).unionByName(
+                _parts(previous.where("is_current"), groups, -1)
+            )
             sums = parts.groupBy(*groups).agg(*[F.sum(column).alias(column) for column in SUMS])
             write_snapshot(sums.where(F.col("keys") > 0), self.root, name, epoch)
-        replaced.unpersist()
 
 
 def start_current_tables(
@@ -275,9 +289,8 @@ def start_current_tables(
 ) -> StreamingQuery:
     """Starts the merge of a feed stream into ``latest``, ``monthly_totals``
     and ``borough_year`` under ``root``."""
-    state = _key_state(unique_submissions(stream))
     writer = (
-        state.writeStream.outputMode("update")
+        stream.writeStream
         .foreachBatch(CurrentTablesMerge(root, stream.sparkSession))
         .option("checkpointLocation", checkpoint)
     )
@@ -339,7 +352,8 @@ def read_current_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The newest committed version of ``latest``, ``monthly_totals`` or
     ``borough_year``."""
     if table == "latest":
-        return read_partitions(spark, read_manifest(spark, root, "latest"), LATEST_SCHEMA)
+        stored = read_partitions(spark, read_manifest(spark, root, "latest"), STORED_SCHEMA)
+        return stored.where("is_current").select(*LATEST_SCHEMA.fieldNames())
     groups, columns = DERIVED[table]
     sums = read_latest(spark, root, table, _sums_schema(groups))
     total = F.when(F.col("known_values") > 0, F.col("total"))

@@ -120,9 +120,9 @@ def write_partitions(
     epoch: int,
     manifest: dict[tuple[int, int], str],
     touched: list[tuple[int, int]],
-) -> None:
+) -> dict[tuple[int, int], str]:
     """Writes the rows of the ``touched`` months (``df`` must hold all of
-    them and nothing else) and a new manifest."""
+    them and nothing else) and a new manifest, which it returns."""
     spark = df.sparkSession
     folder = _new_version(root, table, epoch)
     (
@@ -141,3 +141,4 @@ def write_partitions(
     spark.createDataFrame(rows, "year int, month int, path string").coalesce(1).write.parquet(
         f"{folder}/_manifest"
     )
+    return current

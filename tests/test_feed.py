@@ -116,6 +116,26 @@ def test_a_micro_batch_writes_district_totals_as_one_file(spark, scratch):
     assert len(_files_of_a_micro_batch(spark, scratch, "borough_year")) == 1
 
 
+def _run_in_three_deliveries(spark, scratch):
+    """Tables after a correction that moves a1 to another district, and a re-delivery."""
+    rows = [(1, ts(1), "a1", "North", "Theft", "Bike", 5, 2019, 12), (2, ts(2), "a2", "North", "Theft", "Bike", 3, 2019, 12),
+            (3, ts(3), "a1", "South", "Theft", "Bike", 7, 2019, 12)]
+    deliveries = [feed_frame(spark, part).coalesce(1) for part in (rows[:2], rows[2:], rows[:1])]
+    return _run(spark, scratch, deliveries, lambda s, t, c: [FD.start_current_tables(s, t, c)])
+
+
+def _folders_named_state(scratch):
+    return [folder for folder, names, _ in os.walk(scratch) if "state" in names]
+
+
+def test_monthly_totals_need_no_state_beside_the_tables(spark, scratch):
+    tables = _run_in_three_deliveries(spark, scratch)
+    assert _as_set(FD.read_current_table(spark, tables, "monthly_totals")) == {(2019, 12, "Theft", 10, 2)}
+    versions = FD.read_current_table(spark, tables, "latest").select("lsoa_code", "versions")
+    assert _as_set(versions) == {("a1", 2), ("a2", 1)}
+    assert _folders_named_state(scratch) == []
+
+
 def test_a_micro_batch_lists_only_the_epoch_before(spark, scratch, monkeypatch):
     for epoch in range(3):
         SN.write_snapshot(spark.range(epoch), scratch, "t", epoch)
