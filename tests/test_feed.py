@@ -136,6 +136,12 @@ def test_monthly_totals_need_no_state_beside_the_tables(spark, scratch):
     assert _folders_named_state(scratch) == []
 
 
+def test_district_totals_need_no_state_beside_the_tables(spark, scratch):
+    tables = _run_in_three_deliveries(spark, scratch)
+    assert _as_set(FD.read_current_table(spark, tables, "borough_year")) == {("South", 2019, 7), ("North", 2019, 3)}
+    assert _folders_named_state(scratch) == []
+
+
 def test_a_micro_batch_lists_only_the_epoch_before(spark, scratch, monkeypatch):
     for epoch in range(3):
         SN.write_snapshot(spark.range(epoch), scratch, "t", epoch)
