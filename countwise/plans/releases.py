@@ -80,14 +80,23 @@ def merged_facts(facts: DataFrame, feed: DataFrame) -> DataFrame:
 
     All fact rows of a key in the feed are ``replaced`` by one row with the
     current version's district and value; keys only in the feed are ``added``;
-    other rows are ``kept``, repeats included."""
-    version = F.max_by(F.struct("borough", "value"), F.struct("received_at", "submission_id"))
-    current = _stored(unique_by_key(feed).groupBy(*KEY).agg(version.alias("now")), "feed-versions")
-    kept = facts.join(current, KEY, "left_anti").select(*FACT_COLUMNS, F.lit("kept").alias("origin"))
-    known = facts.join(current, KEY, "left_semi").select(*KEY).distinct().withColumn("known", F.lit(True))
-    origin = F.when(F.col("known"), "replaced").otherwise("added").alias("origin")
-    updated = current.join(known, KEY, "left").select(*KEY, "now.borough", "now.value", origin)
-    return kept.unionByName(updated)
+    other rows are ``kept``, repeats included. A key with a null matches none."""
+    version = F.struct("received_at", "submission_id")
+    stated = facts.select(*FACT_COLUMNS, F.lit(None).cast("struct<received_at: timestamp, submission_id: bigint>").alias("version"))
+    rows = stated.unionByName(feed.select(*FACT_COLUMNS, version.alias("version")))
+    unmatched = F.greatest(*[F.col(name).isNull() for name in KEY])
+    # Dealt out by area and year, which also keeps the rows of most reports' groups together.
+    rows = rows.withColumn("only", F.when(unmatched, F.col("version").isNull())).repartition("lsoa_code", "year")
+    newest = Window.partitionBy(*KEY, "only").orderBy(F.desc_nulls_last("version"))
+    of_key = newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    judged = rows.select(
+        *FACT_COLUMNS,
+        F.row_number().over(newest).alias("place"),
+        F.max(F.col("version").isNotNull()).over(of_key).alias("in_feed"),
+        F.max(F.col("version").isNull()).over(of_key).alias("in_facts"),
+    )
+    origin = F.when(~F.col("in_feed"), "kept").when(F.col("in_facts"), "replaced").otherwise("added")
+    return judged.where("not in_feed or place = 1").select(*FACT_COLUMNS, origin.alias("origin"))
 
 
 def total_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -100,6 +100,6 @@ def test_rows_set_aside_come_from_one_read_of_the_facts(spark, root):
 
 def test_merging_a_feed_lists_only_its_own_keys(spark, root):
     plan = final_plan(releases.merged_facts(load_facts(spark, root), load_table(spark, root, "incident_feed")))
-    # The distinct keys are those left by the semi-join with the feed.
-    distinct = plan[plan.rindex("HashAggregate(") :]
-    assert "LeftSemi" in distinct
+    # Facts and feed are dealt out together, once; no other step lists the keys of the facts.
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(lsoa_code" in plan
+    assert plan.count("FileScan") == 2 and "Join" not in plan and "Aggregate" not in plan
