@@ -9,7 +9,7 @@ import pytest
 
 from countwise import jobs
 from countwise.plans import releases
-from countwise.plans.suite import landed_aggregate
+from countwise.plans.suite import landed_aggregate, shared_aggregate
 from countwise.tables import load_facts, load_table
 
 
@@ -103,3 +103,10 @@ def test_merging_a_feed_lists_only_its_own_keys(spark, root):
     # Facts and feed are dealt out together, once; no other step lists the keys of the facts.
     assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(lsoa_code" in plan
     assert plan.count("FileScan") == 2 and "Join" not in plan and "Aggregate" not in plan
+
+
+def test_totals_of_merged_facts_deal_the_facts_out_once(spark, root):
+    merged = releases.merged_facts(load_facts(spark, root), load_table(spark, root, "incident_feed"))
+    plan = final_plan(shared_aggregate(merged))
+    # One exchange for the merge, and one for the groups' partial sums.
+    assert plan.count("Exchange hashpartitioning(") == 2 and plan.count("FileScan") == 2
