@@ -27,17 +27,17 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def one_spelling_per_district(facts: DataFrame) -> DataFrame:
-    """Facts whose district is the most frequent of the spellings that share its
-    canonical form; ties go to the first by code point."""
-    spellings = facts.where("borough is not null").groupBy("borough").agg(F.count(F.lit(1)).alias("rows"))
+def district_names(facts: DataFrame) -> DataFrame:
+    """(stored, chosen, number) per district as stored: the most frequent of the
+    spellings that share its canonical form, and a number for all of them; ties
+    go to the first by code point. Written, so that numbers stay and joins know its small size."""
+    counts = facts.where("borough is not null").groupBy("borough").agg(F.count(F.lit(1)).alias("rows"))
     order = F.struct((-F.col("rows")).alias("rows"), "borough")
-    named = spellings.withColumn("canonical", canonical_spelling_udf("borough"))
+    named = _stored(counts, "spellings").withColumn("canonical", canonical_spelling_udf("borough"))
     chosen = named.groupBy("canonical").agg(F.min(order)["borough"].alias("chosen"))
-    names = named.join(chosen, "canonical").select(F.col("borough").alias("stored"), "chosen")
-    return facts.join(names, F.col("borough") == F.col("stored"), "left").withColumn(
-        "borough", F.col("chosen")
-    ).select(*FACT_COLUMNS)
+    numbered = chosen.withColumn("number", F.monotonically_increasing_id())
+    names = named.join(numbered, "canonical").select(F.col("borough").alias("stored"), "chosen", "number")
+    return _stored(names, "district-names")
 
 
 def clean_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,18 +47,25 @@ def clean_facts(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     that states more than one value or district. Rows set aside keep their
     stored district and get a ``reason``. Both tables are written to the
     shared work folder."""
-    in_year = F.col("month").between(1, 12)
+    names = district_names(facts)
+    in_year = facts.where(F.col("month").between(1, 12))
+    numbered = in_year.join(names, F.col("borough") == F.col("stored"), "left").select(*KEY, "value", "number")
+    # Few keys repeat, so rows are dealt out before they are grouped. Numbers
+    # instead of text let Spark group them without sorting.
     contents = _stored(
-        one_spelling_per_district(facts).where(in_year).groupBy(*KEY).agg(
-            F.max("borough").alias("borough"),
+        numbered.repartition(*KEY).groupBy(*KEY).agg(
+            F.max("number").alias("number"),
             F.max("value").alias("value"),
             F.coalesce(F.min("value") != F.max("value"), F.lit(False)).alias("values_differ"),
-            F.coalesce(F.min("borough") != F.max("borough"), F.lit(False)).alias("districts_differ"),
+            F.coalesce(F.min("number") != F.max("number"), F.lit(False)).alias("districts_differ"),
         ),
         "fact-keys",
     )
-    clean = contents.where("not values_differ and not districts_differ").select(*FACT_COLUMNS)
-    return _stored(clean, "clean-facts"), _stored(_set_aside(facts, contents), "facts-set-aside")
+    districts = names.where("stored = chosen").select("number", F.col("chosen").alias("borough"))
+    agreed = contents.where("not values_differ and not districts_differ")
+    clean = agreed.join(districts, "number", "left").select(*FACT_COLUMNS)
+    disputed = _stored(contents.where("values_differ or districts_differ"), "disputed-keys")
+    return _stored(clean, "clean-facts"), _stored(_set_aside(facts, disputed), "facts-set-aside")
 
 
 def _set_aside(facts: DataFrame, contents: DataFrame) -> DataFrame:

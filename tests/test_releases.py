@@ -107,3 +107,9 @@ def test_vintages_are_utc_months_in_any_time_zone(spark):
             assert found == [(1, "2020-02-01", 1, 4), (1, "2020-03-01", 1, 6), (1, "2020-04-01", 1, 6), (2, "2020-04-01", 1, 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_spellings_of_a_district_share_a_number(spark):
+    names = {r.stored: (r.chosen, r.number) for r in RL.district_names(fact_frame(spark, FACTS)).collect()}
+    assert {stored: chosen for stored, (chosen, _) in names.items()} == {"North": "North", "north ": "North", "South": "South"}
+    assert names["North"] == names["north "] and names["North"][1] != names["South"][1]
