@@ -230,11 +230,28 @@ def _parts(versions: DataFrame, groups: list[str], sign: int) -> DataFrame:
     )
 
 
-def _merge_versions(previous: DataFrame, received: DataFrame) -> DataFrame:
-    """Stored rows of ``latest`` after submissions were received, repeats among them or not."""
+def _parts_per_month(months: dict[tuple[int, int], int], tasks: int) -> Column:
+    """Into how many parts a row's month is dealt out, so that all ``tasks`` have work
+    and a month that received a large share of the submissions has as many of the parts."""
+    if not months:
+        return F.lit(1)
+    total = sum(months.values())
+    parts = [(100 * year + month, -(-tasks * rows // total)) for (year, month), rows in months.items()]
+    return F.create_map(*[F.lit(number) for pair in parts for number in pair])[100 * F.col("year") + F.col("month")]
+
+
+def _merge_versions(previous: DataFrame, received: DataFrame, months: dict[tuple[int, int], int]) -> DataFrame:
+    """Stored rows of ``latest`` after submissions were received, repeats among them or not.
+
+    ``months`` counts the submissions received per (year, month). Rows are dealt out by
+    month and area, once, and come in order of months, as ``write_partitions`` needs them."""
     columns = FEED_SCHEMA.fieldNames()
-    submissions = previous.select(*columns).unionByName(received.select(*columns))
-    by_arrival = Window.partitionBy(*KEY).orderBy("received_at", "submission_id")
+    tasks = int(received.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("lsoa_code"), _parts_per_month(months, tasks))
+    submissions = previous.select(*columns).unionByName(received.select(*columns)).withColumn("part", part)
+    submissions = submissions.repartition("year", "month", "part")
+    areas = [name for name in KEY if name not in ("year", "month")]
+    by_arrival = Window.partitionBy("year", "month", "part", *areas).orderBy("received_at", "submission_id")
     following = F.lead(F.struct("submission_id")).over(by_arrival)
     numbered = submissions.select(
         "*", F.dense_rank().over(by_arrival).cast("long").alias("versions"), following.alias("following")
@@ -267,12 +284,13 @@ class CurrentTablesMerge:
         )
         if done:
             return
-        received = spark.read.parquet(write_snapshot(submissions, self.root, "received", epoch))
+        received = spark.read.schema(submissions.schema).parquet(write_snapshot(submissions, self.root, "received", epoch))
         # One row per data month received: bounded by the months in the data.
-        touched = sorted((r.year, r.month) for r in received.select("year", "month").distinct().collect())
+        months = {(r.year, r.month): r["count"] for r in received.groupBy("year", "month").count().collect()}
+        touched = sorted(months)
         manifest = read_manifest(spark, self.root, "latest", before=epoch)
         previous = read_partitions(spark, manifest, STORED_SCHEMA, set(touched))
-        merged = _merge_versions(previous, received)
+        merged = _merge_versions(previous, received, months)
         written = write_partitions(merged, self.root, "latest", epoch, manifest, touched)
         current = read_partitions(spark, written, STORED_SCHEMA, set(touched))
         for name, (groups, _) in DERIVED.items():

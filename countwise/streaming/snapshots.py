@@ -67,7 +67,7 @@ def read_latest(
     path = latest_path(spark, root, table, before)
     if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, epoch: int) -> str:
@@ -82,6 +82,7 @@ def write_snapshot(df: DataFrame, root: str, table: str, epoch: int) -> str:
 # driver; the epoch counts once its manifest job has committed.
 
 _PARTITIONS = ("part_year", "part_month")
+_MANIFEST = "year int, month int, path string"
 
 
 def has_partitioned_epoch(spark: SparkSession, root: str, table: str, epoch: int) -> bool:
@@ -96,7 +97,7 @@ def read_manifest(
     folder = _newest_committed(spark, f"{root.rstrip('/')}/{table}", "/_manifest", before=before)
     if folder is None:
         return {}
-    rows = spark.read.parquet(f"{folder}/_manifest").collect()
+    rows = spark.read.schema(_MANIFEST).parquet(f"{folder}/_manifest").collect()
     return {(row.year, row.month): row.path for row in rows}
 
 
@@ -122,15 +123,13 @@ def write_partitions(
     touched: list[tuple[int, int]],
 ) -> dict[tuple[int, int], str]:
     """Writes the rows of the ``touched`` months (``df`` must hold all of
-    them and nothing else) and a new manifest, which it returns."""
+    them and nothing else) and a new manifest, which it returns. Every task
+    writes a file per month it has rows of, so ``df`` should come dealt out by month."""
     spark = df.sparkSession
     folder = _new_version(root, table, epoch)
     (
         df.withColumn(_PARTITIONS[0], F.col("year"))
         .withColumn(_PARTITIONS[1], F.col("month"))
-        # Rebalance, not repartition: adaptive execution splits a month that
-        # holds a large share of the keys across several writing tasks.
-        .hint("rebalance", *_PARTITIONS)
         .write.partitionBy(*_PARTITIONS)
         .parquet(folder)
     )
@@ -138,7 +137,7 @@ def write_partitions(
     for year, month in touched:
         current[(year, month)] = f"{folder}/{_PARTITIONS[0]}={year}/{_PARTITIONS[1]}={month}"
     rows = [(year, month, path) for (year, month), path in sorted(current.items())]
-    spark.createDataFrame(rows, "year int, month int, path string").coalesce(1).write.parquet(
+    spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.parquet(
         f"{folder}/_manifest"
     )
     return current

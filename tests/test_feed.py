@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from countwise.session import list_folder
 from countwise.streaming import feed as FD
 from countwise.streaming import snapshots as SN
@@ -116,6 +118,16 @@ def test_a_micro_batch_writes_district_totals_as_one_file(spark, scratch):
     assert len(_files_of_a_micro_batch(spark, scratch, "borough_year")) == 1
 
 
+def test_a_micro_batch_deals_submissions_out_once(spark):
+    feed = feed_frame(spark)
+    months = {(r.year, r.month): r["count"] for r in feed.groupBy("year", "month").count().collect()}
+    merged = FD._merge_versions(spark.createDataFrame([], FD.STORED_SCHEMA), feed, months)
+    written = merged.withColumn("part_year", F.col("year")).withColumn("part_month", F.col("month"))
+    plan = written.sortWithinPartitions("part_year", "part_month")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert merged.where("is_current").count() == FD.latest_versions(feed).count()
+
+
 def _run_in_three_deliveries(spark, scratch):
     """Tables after a correction that moves a1 to another district, and a re-delivery."""
     rows = [(1, ts(1), "a1", "North", "Theft", "Bike", 5, 2019, 12), (2, ts(2), "a2", "North", "Theft", "Bike", 3, 2019, 12),
