@@ -109,7 +109,41 @@ def merged_facts(facts: DataFrame, feed: DataFrame) -> DataFrame:
 def total_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every row of the grouped totals that differs between two fact tables:
     (report, its keys, old_total, new_total, change)."""
-    sides = [split_bases(_stored(shared_aggregate(facts), "release-bases")) for facts in (old, new)]
+    return _changed_reports([_stored(shared_aggregate(facts), "release-bases") for facts in (old, new)])
+
+
+def merge_changes(facts: DataFrame, feed: DataFrame) -> DataFrame:
+    """``total_changes`` from ``facts`` to ``merged_facts(facts, feed)``, without merging them.
+
+    To the facts' own totals, the current versions are added and the rows they
+    replace taken off, so only rows whose key is in the feed are grouped by key."""
+    current = F.max_by(F.struct("borough", "value"), F.struct("received_at", "submission_id"))
+    versions = _stored(
+        feed.repartition(*KEY).groupBy(*KEY).agg(current.alias("current")).select(*KEY, "current.*"), "current-versions"
+    )
+    # Hashing the feed's keys spares a sort of all facts.
+    replaced = facts.join(versions.select(*KEY).hint("shuffle_hash"), KEY, "left_semi")
+    rows = None
+    for frame, before, after in ((facts, 1, 1), (replaced, 0, -1), (versions, 0, 1)):
+        part = frame.select(*FACT_COLUMNS, F.lit(before).alias("before"), F.lit(after).alias("after"))
+        rows = part if rows is None else rows.unionByName(part)
+    value = F.coalesce("value", F.lit(0)).cast("long")
+    known = F.col("value").isNotNull().cast("int")
+    sums = [
+        F.sum(amount * F.col(side)).alias(f"{name}_{side}")
+        for side in ("before", "after")
+        for name, amount in (("total", value), ("known", known), ("rows", F.lit(1)))
+    ]
+    bases = _stored(shared_aggregate(rows, sums), "release-bases")
+    return _changed_reports([
+        bases.where(F.col(f"rows_{side}") > 0).withColumn("value", F.when(F.col(f"known_{side}") > 0, F.col(f"total_{side}")))
+        for side in ("before", "after")
+    ])
+
+
+def _changed_reports(bases: list[DataFrame]) -> DataFrame:
+    """The rows of ``total_changes`` between two fact tables, given by their report bases."""
+    sides = [split_bases(aggregate) for aggregate in bases]
     changes = []
     for report in R.SUITE_REPORTS:
         frames = [report.build(geography if report.base == "geography" else category) for geography, category in sides]

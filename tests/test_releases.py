@@ -58,6 +58,21 @@ def test_release_changes_follow_the_feed(spark):
     }
 
 
+def test_changes_of_a_merge_equal_those_between_whole_tables(spark):
+    facts = fact_frame(spark, [*FACTS, ("d", "East", "Theft", "Bike", None, 2020, 3), (None, "East", "Theft", "Bike", 3, 2020, 3)])
+    rows = [
+        ("a", "West", "Theft", "Bike", 7, 2020, 1), ("a", "South", "Theft", "Bike", 9, 2020, 1), ("b", "South", "Theft", "Bike", None, 2020, 2),
+        ("d", None, "Theft", "Bike", 2, 2020, 3), (None, "East", "Theft", "Bike", 8, 2020, 3), ("z", "West", "Fraud", "Card", None, 2021, 1),
+    ]
+    feed = _feed(spark, rows)
+    feed = feed.union(feed.where("submission_id < 2"))
+    merged = RL.merged_facts(facts, feed).select(*FACT_COLUMNS)
+    expected = sorted(map(str, RL.total_changes(facts, merged).collect()))
+    assert len(expected) > 20
+    assert sorted(map(str, RL.merge_changes(facts, feed).collect())) == expected
+    assert RL.merge_changes(facts, _feed(spark, [])).count() == 0
+
+
 def _made_up_feed(spark, months=30, late=0.2, after=None):
     """Submissions for each month from 2018 on; a share arrives months late. ``after`` adds rows from then on."""
     rows, number = [], 0
