@@ -41,7 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents as sequences of at most 2048 token ids, with the pieces in each."""
-    return packing.sequences(packing.assign_slots(token_pieces(docs), SEQUENCE_TOKENS))
+    placed = packing.assign_slots(token_pieces(docs, by_byte=True), SEQUENCE_TOKENS)
+    return packing.sequences(placed, by_byte=True)
 
 
 STAGES = [

@@ -25,7 +25,9 @@ RANK_BUCKETS = 1024
 PLAN_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, offset long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int, by_byte: bool = False
+) -> DataFrame:
     """Tokenise every document and cut those longer than ``max_tokens``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Each text
@@ -36,7 +38,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int)
 
     Returns ``doc_id, piece, start, length, ids``: ``start`` counts the
     document's ids before the piece and ``ids`` holds them as little-endian
-    unsigned 32-bit integers.
+    unsigned 32-bit integers. With ``by_byte`` it holds the lowest byte of every id,
+    then the next of every id, and so on: the upper bytes are mostly zero, and side by
+    side they compress to almost nothing wherever pieces are shuffled or stored.
     """
     end, width = packed([end_id]), 4 * max_tokens
     schema = T.StructType(
@@ -64,7 +68,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int)
                         pieces.append(piece)
                         starts.append(start // 4)
                         lengths.append((stop - start) // 4)
-                        ids.append(document[start:stop])
+                        held = document[start:stop]
+                        ids.append(b"".join(held[k::4] for k in range(4)) if by_byte else held)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).take(pa.array(rows, pa.int64())),
@@ -161,10 +166,11 @@ def assign_slots(pieces: DataFrame, max_tokens: int) -> DataFrame:
     )
 
 
-def sequences(placed: DataFrame) -> DataFrame:
+def sequences(placed: DataFrame, by_byte: bool = False) -> DataFrame:
     """The packed sequences themselves, a row each.
 
-    ``placed`` are pieces with their ``ids`` and the places of ``assign_slots``.
+    ``placed`` are pieces with their ``ids`` and the places of ``assign_slots``;
+    ``by_byte`` is as it was for ``token_pieces``.
     Returns ``sequence_id``, ``tokens`` (all ids in order) and ``pieces``: the
     ``doc_id``, ``piece``, ``start``, ``length`` and ``offset`` of each.
     """
@@ -180,7 +186,10 @@ def sequences(placed: DataFrame) -> DataFrame:
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(2)
-            tokens = np.frombuffer(b"".join(ids.flatten().to_pylist()), "<u4").astype(np.int32)
+            held = ids.flatten().to_pylist()
+            if by_byte:
+                held = [np.frombuffer(piece, np.uint8).reshape(4, -1).T.tobytes() for piece in held]
+            tokens = np.frombuffer(b"".join(held), "<u4").astype(np.int32)
             sizes = [sum(map(len, row)) // 4 for row in ids.to_pylist()]
             edges = pa.array(np.cumsum([0, *sizes]), pa.int32())
             columns = [*batch.columns[:2], pa.ListArray.from_arrays(edges, pa.array(tokens))]

@@ -51,10 +51,10 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return packing.assign_slots(digests, SEQUENCE_TOKENS)
 
 
-def token_pieces(docs: DataFrame) -> DataFrame:
+def token_pieces(docs: DataFrame, by_byte: bool = False) -> DataFrame:
     """``docs`` as written token pieces, with id 0 after each document."""
     tokenizer = tokenizer_file("byte_bpe_50k.json")
-    return stored(packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0), "pieces")
+    return stored(packing.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0, by_byte=by_byte), "pieces")
 
 
 def mix_document_sources(spark: SparkSession, root: str) -> DataFrame:

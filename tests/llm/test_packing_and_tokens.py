@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -100,6 +101,20 @@ def test_packed_pieces_hold_all_ids(docs):
         assert sum(n for _, n in row) <= 64
 
 
+def test_ids_held_byte_by_byte_give_the_same_sequences_and_compress_better(docs):
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    found, sizes = [], []
+    for by_byte in (False, True):
+        pieces = stored(packing.token_pieces(docs, tokenizer, 64, end_id=0, by_byte=by_byte), "pieces")
+        placed = packing.assign_slots(pieces, 64)
+        found.append(sorted(map(str, packing.sequences(placed, by_byte).collect())))
+        whole = packing.token_pieces(docs, tokenizer, 2048, end_id=0, by_byte=by_byte)
+        longest = max((row.ids for row in whole.collect()), key=len)
+        sizes.append(len(pa.compress(longest, codec="lz4_raw", asbytes=True)))
+    assert found[0] == found[1]
+    assert sizes[1] < sizes[0]
+
+
 def test_empty_table_packs_to_nothing(docs):
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     none = stored(packing.token_pieces(docs.limit(0), tokenizer, 64, end_id=0), "pieces")
