@@ -103,14 +103,16 @@ def test_packed_pieces_hold_all_ids(docs):
 
 def test_ids_held_byte_by_byte_give_the_same_sequences_and_compress_better(docs):
     tokenizer = tokenizer_file("byte_bpe_50k.json")
+    # A made-up text of random letters, so that no ids repeat in a row.
+    text = "".join(random.Random(3).choices("abcdefghij ", k=4000))
+    varied = docs.sparkSession.createDataFrame([(0, text)], "doc_id long, text string")
     found, sizes = [], []
     for by_byte in (False, True):
         pieces = stored(packing.token_pieces(docs, tokenizer, 64, end_id=0, by_byte=by_byte), "pieces")
         placed = packing.assign_slots(pieces, 64)
         found.append(sorted(map(str, packing.sequences(placed, by_byte).collect())))
-        whole = packing.token_pieces(docs, tokenizer, 2048, end_id=0, by_byte=by_byte)
-        longest = max((row.ids for row in whole.collect()), key=len)
-        sizes.append(len(pa.compress(longest, codec="lz4_raw", asbytes=True)))
+        whole = packing.token_pieces(varied, tokenizer, 2048, end_id=0, by_byte=by_byte)
+        sizes.append(sum(len(pa.compress(row.ids, codec="lz4_raw", asbytes=True)) for row in whole.collect()))
     assert found[0] == found[1]
     assert sizes[1] < sizes[0]
 
