@@ -17,8 +17,8 @@ Streaming design
   and the checkpoint restarts the stream where it stopped.
 * Daily arrivals are two windowed streaming aggregations (distinct
   submissions and value sums; distinct keys per day) without a watermark,
-  so no row is ever dropped as late; each emits updated day rows that are
-  upserted into a small day table.
+  so no row is ever dropped as late; each keeps a row per day in its state
+  and emits them all, which are the new version of a small day table.
 """
 
 from __future__ import annotations
@@ -316,24 +316,15 @@ def start_current_tables(
     return writer.start()
 
 
-class DayUpsert:
-    """foreachBatch handler: replaces the emitted days' rows of a day table."""
+class DaySnapshot:
+    """foreachBatch handler: writes all days' rows as the new version of a day table."""
 
     def __init__(self, root: str, table: str, schema: T.StructType):
         self.root, self.table, self.schema = root, table, schema
 
     def __call__(self, days: DataFrame, epoch: int) -> None:
-        spark = days.sparkSession
-        if has_epoch(spark, self.root, self.table, epoch):
-            return
-        before = read_latest(spark, self.root, self.table, self.schema, before=epoch)
-        # Used twice below; without this the stateful aggregation would run twice.
-        updated = days.select(*self.schema.fieldNames()).persist()
-        try:
-            kept = before.join(updated.select("window_start"), ["window_start"], "left_anti")
-            write_snapshot(kept.unionByName(updated), self.root, self.table, epoch)
-        finally:
-            updated.unpersist()
+        if not has_epoch(days.sparkSession, self.root, self.table, epoch):
+            write_snapshot(days.select(*self.schema.fieldNames()), self.root, self.table, epoch)
 
 
 ARRIVAL_SCHEMA = T.StructType([DAILY_SCHEMA["window_start"], DAILY_SCHEMA["submissions"], DAILY_SCHEMA["value_sum"]])
@@ -357,8 +348,8 @@ def start_daily_arrivals(
     queries = []
     for name, frame, schema in (("arrivals", arrivals, ARRIVAL_SCHEMA), ("day_keys", day_keys, DAY_KEYS_SCHEMA)):
         writer = (
-            frame.writeStream.outputMode("update")
-            .foreachBatch(DayUpsert(root, name, schema))
+            frame.writeStream.outputMode("complete")
+            .foreachBatch(DaySnapshot(root, name, schema))
             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -176,6 +176,24 @@ def test_daily_arrivals_stream_matches_batch(spark, scratch):
     assert by_day[dt.date(2020, 1, 10)] == (1, 1, None)
 
 
+def test_day_tables_are_written_without_reading_them_again(spark, scratch, monkeypatch):
+    # Made-up submissions with missing keys, a missing arrival time and a day that only the first delivery has.
+    odd = [
+        (7, ts(3), None, None, "Theft", None, 1, None, 12), (8, ts(3, 5), None, "North", "Theft", None, 2, None, 12),
+        (None, ts(9), "a1", "South", "Theft", "Bike", None, 2019, 12), (9, None, "a1", "South", "Theft", "Bike", 4, 2019, 12),
+    ]
+    feed = feed_frame(spark, ROWS + odd)
+    deliveries = [feed.where("received_at < '2020-01-04'"), feed.where("not received_at < '2020-01-04' or received_at is null")]
+    read = []
+    with monkeypatch.context() as during:
+        during.setattr(FD, "read_latest", lambda *given, **named: read.append(given) or SN.read_latest(*given, **named))
+        tables = _run(spark, scratch, [part.coalesce(1) for part in deliveries], FD.start_daily_arrivals)
+    assert read == []
+    assert {(r.window_start.day, r.submissions, r["keys"], r.value_sum) for r in FD.read_daily_arrivals(spark, tables).collect()} == {
+        (1, 1, 1, 5), (2, 2, 1, 6), (4, 3, 2, 10), (10, 2, 1, None), (19, 1, 1, 9)
+    }
+
+
 def test_stream_recovers_from_a_batch_that_failed_half_way(spark, scratch, small_root, monkeypatch):
     feed = load_table(spark, small_root, "incident_feed").select(*FD.FEED_SCHEMA.fieldNames())
     landing, tables, checkpoint = (os.path.join(scratch, n) for n in ("landing", "tables", "checkpoint"))
