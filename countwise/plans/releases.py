release_changes: deal out facts with a category number instead of its text

Symptom: release_changes shuffles about nine times the size of its input.
Evidence: Of 352 MB shuffled over facts and feed at 10 times sf0.1, 271 MB were the facts themselves, dealt out with all their text to find those whose key is in the feed.
Fix: The facts' own totals are made first. Their category groups (year, month and both categories) are numbered, and the facts carry that number to the join instead of four columns. The feed's difference is then totalled alone and added to the facts' totals. Spark broadcasts the table of groups only while it is small; it grows with months and categories, not with facts.
Effect: at 1 GB of input CPU 715 -> 704 s, shuffle 3.68 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.75 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2020 -> 1954 s, shuffle 22.87 -> 13.77 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.56 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 729 -> 604 s, shuffle 3.53 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.74 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -112,6 +112,27 @@ def total_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return _changed_reports([_stored(shared_aggregate(facts), "release-bases") for facts in (old, new)])
 
 
+def _signed_totals(rows: DataFrame) -> DataFrame:
+    """Report bases with the sum, the known values and the rows of each group, a row counting ``sign`` times."""
+    amounts = {
+        "total": F.coalesce("value", F.lit(0)).cast("long"), "known": F.col("value").isNotNull().cast("int"), "rows": F.lit(1)
+    }
+    return shared_aggregate(rows, [F.sum(amount * F.col("sign")).alias(name) for name, amount in amounts.items()])
+
+
+def _replaced_facts(facts: DataFrame, versions: DataFrame, categories: DataFrame) -> DataFrame:
+    """The facts whose key is among ``versions``.
+
+    ``categories`` numbers every category group of the facts. All facts are dealt out to
+    find their key, so they carry that number instead of the four columns it stands for."""
+    group = list(R.CATEGORY_KEYS)
+    numbered = facts.join(categories, group).select("lsoa_code", "number", "borough", "value")
+    keys = versions.join(categories, group).select("lsoa_code", "number")
+    # Hashing the feed's keys spares a sort of all facts.
+    found = numbered.join(keys.hint("shuffle_hash"), ["lsoa_code", "number"], "left_semi")
+    return found.join(categories, "number").select(*FACT_COLUMNS)
+
+
 def merge_changes(facts: DataFrame, feed: DataFrame) -> DataFrame:
     """``total_changes`` from ``facts`` to ``merged_facts(facts, feed)``, without merging them.
 
@@ -121,24 +142,17 @@ def merge_changes(facts: DataFrame, feed: DataFrame) -> DataFrame:
     versions = _stored(
         feed.repartition(*KEY).groupBy(*KEY).agg(current.alias("current")).select(*KEY, "current.*"), "current-versions"
     )
-    # Hashing the feed's keys spares a sort of all facts.
-    replaced = facts.join(versions.select(*KEY).hint("shuffle_hash"), KEY, "left_semi")
-    rows = None
-    for frame, before, after in ((facts, 1, 1), (replaced, 0, -1), (versions, 0, 1)):
-        part = frame.select(*FACT_COLUMNS, F.lit(before).alias("before"), F.lit(after).alias("after"))
-        rows = part if rows is None else rows.unionByName(part)
-    value = F.coalesce("value", F.lit(0)).cast("long")
-    known = F.col("value").isNotNull().cast("int")
-    sums = [
-        F.sum(amount * F.col(side)).alias(f"{name}_{side}")
-        for side in ("before", "after")
-        for name, amount in (("total", value), ("known", known), ("rows", F.lit(1)))
-    ]
-    bases = _stored(shared_aggregate(rows, sums), "release-bases")
-    return _changed_reports([
-        bases.where(F.col(f"rows_{side}") > 0).withColumn("value", F.when(F.col(f"known_{side}") > 0, F.col(f"total_{side}")))
-        for side in ("before", "after")
-    ])
+    before = _stored(_signed_totals(facts.withColumn("sign", F.lit(1))), "release-bases")
+    # Written, so that numbers stay and joins know the small size: it grows with months and categories, not with facts.
+    groups = before.where("is_category").select(*R.CATEGORY_KEYS, F.monotonically_increasing_id().alias("number"))
+    replaced = _replaced_facts(facts, versions, _stored(groups, "category-groups"))
+    difference = _signed_totals(
+        versions.select(*FACT_COLUMNS, F.lit(1).alias("sign")).unionByName(replaced.withColumn("sign", F.lit(-1)))
+    )
+    sums = [F.sum(name).alias(name) for name in ("total", "known", "rows")]
+    after = before.unionByName(difference).groupBy(*REPORT_KEYS, "is_category").agg(*sums).where("rows > 0")
+    value = F.when(F.col("known") > 0, F.col("total"))
+    return _changed_reports([bases.withColumn("value", value) for bases in (before, _stored(after, "release-bases"))])
 
 
 def _changed_reports(bases: list[DataFrame]) -> DataFrame:

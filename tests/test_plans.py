@@ -6,11 +6,13 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from countwise import jobs
 from countwise.plans import releases
+from countwise.plans.reports import CATEGORY_KEYS
 from countwise.plans.suite import landed_aggregate, shared_aggregate
-from countwise.tables import load_facts, load_table
+from countwise.tables import NATURAL_KEY, load_facts, load_table
 
 
 def final_plan(df) -> str:
@@ -105,6 +107,16 @@ def test_merging_a_feed_lists_only_its_own_keys(spark, root):
     assert plan.count("FileScan") == 2 and "Join" not in plan and "Aggregate" not in plan
 
 
+def test_replaced_facts_are_found_by_numbers_instead_of_text(spark, root, scratch):
+    facts, feed = load_facts(spark, root), load_table(spark, root, "incident_feed")
+    numbers = F.monotonically_increasing_id().alias("number")
+    facts.select(*CATEGORY_KEYS).distinct().select("*", numbers).write.parquet(f"{scratch}/categories")
+    found = releases._replaced_facts(facts, feed, spark.read.parquet(f"{scratch}/categories"))
+    assert found.count() == facts.join(feed, list(NATURAL_KEY), "left_semi").count() > 0
+    dealt_by = re.findall(r"Exchange hashpartitioning\((.*)\)", final_plan(found))
+    assert len(dealt_by) == 2 and all(re.match(r"lsoa_code#\d+, number#\d+L, \d+", by) for by in dealt_by)
+
+
 def test_totals_of_merged_facts_deal_the_facts_out_once(spark, root):
     merged = releases.merged_facts(load_facts(spark, root), load_table(spark, root, "incident_feed"))
     plan = final_plan(shared_aggregate(merged))

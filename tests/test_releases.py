@@ -73,6 +73,15 @@ def test_changes_of_a_merge_equal_those_between_whole_tables(spark):
     assert RL.merge_changes(facts, _feed(spark, [])).count() == 0
 
 
+def test_submissions_with_a_missing_key_replace_no_facts(spark):
+    rows = [("a", "North", "Theft", None, 3, 2020, 1), ("a", "North", None, "Bike", 3, None, 1), ("b", "North", "Theft", "Bike", 3, 2020, None)]
+    facts = fact_frame(spark, [*FACTS, *rows, *rows])
+    feed = _feed(spark, [*rows, ("b", "South", "Theft", "Bike", 1, 2020, 2), *rows])
+    merged = RL.merged_facts(facts, feed.where("submission_id > 2")).select(*FACT_COLUMNS)
+    expected = sorted(map(str, RL.total_changes(facts, merged).collect()))
+    assert sorted(map(str, RL.merge_changes(facts, feed.where("submission_id > 2")).collect())) == expected != []
+
+
 def _made_up_feed(spark, months=30, late=0.2, after=None):
     """Submissions for each month from 2018 on; a share arrives months late. ``after`` adds rows from then on."""
     rows, number = [], 0
